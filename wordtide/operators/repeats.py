@@ -32,12 +32,12 @@ def repeat_gaps(
 ) -> DataFrame:
     """Rows of ``tokens`` that repeat an earlier token with the same ``keys``, plus ``gap_seconds``.
 
-    Sightings are ordered by ``time_col`` truncated to milliseconds, then by
-    ``tiebreak``.  ``gap_seconds`` is the milliseconds since the previous
-    sighting divided by 1000, truncated.  First sightings give no row.
+    Sightings are ordered by ``time_col``, then by ``tiebreak``.
+    ``gap_seconds`` is the difference of the two times, each truncated to
+    milliseconds, divided by 1000 and truncated.  First sightings give no row.
     """
     keys = list(keys)
-    order = ["_ms", *tiebreak]
+    order = [time_col, *tiebreak]
     t = tokens.withColumn("_ms", epoch_millis(time_col))
     t = t.withColumn("_bucket", F.floor(F.col("_ms") / F.lit(bucket_seconds * 1000)).cast("bigint"))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
