@@ -48,3 +48,9 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` and its parents if missing."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
