@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from wordtide.session import run_dir
 from wordtide.sinks import fs
 from wordtide.sinks.batches import batch_writer, latest_per_key, read_batches
 from wordtide.sources.tables import LINE_FEED_SCHEMA, SNAPSHOTS_SCHEMA, table_path
+from wordtide.streaming.event_time import dropped_rows, event_window_counts
+from wordtide.streaming.replay import land_all, stage_slices
 from wordtide.streaming.repeats import stream_repeat_gaps
 from wordtide.streaming.runner import run_to_end
 from wordtide.streaming.sources import closing_stream, table_stream, with_weight, write_closing_row
@@ -239,3 +242,96 @@ def approx_hourly_top_words(
     return read_batches(
         spark, run.table, "hour_start timestamp, rank int, word string, estimated_frequency bigint"
     )
+
+
+REPLAY_SLICE_SECONDS = 3600
+ALLOW_MULTIPLE_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+def _start_single_watermark(spark: SparkSession, writer):
+    """Start a one-operator query whose late-row filter uses the watermark of the batch before it.
+
+    With one stateful operator, the watermark that closes windows and the one
+    that drops late rows can be the same, so a row is judged against every
+    event that arrived in an earlier micro-batch.
+    """
+    previous = spark.conf.get(ALLOW_MULTIPLE_CONF, None)
+    spark.conf.set(ALLOW_MULTIPLE_CONF, "false")
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(ALLOW_MULTIPLE_CONF)
+        else:
+            spark.conf.set(ALLOW_MULTIPLE_CONF, previous)
+
+
+def watermarked_replay(
+    spark: SparkSession,
+    tables_dir: str,
+    job: str,
+    size_seconds: int = 3,
+    delay: str = EVENT_DELAY,
+    slice_seconds: int = REPLAY_SLICE_SECONDS,
+    counts: bool = True,
+    drops: bool = True,
+) -> tuple[str, str]:
+    """Replay the stored feed in arrival order through the event-time window count and its
+    side output of dropped rows.  Returns the folders of the two outputs.
+
+    The feed is landed as one file per ``slice_seconds`` of arrival time, in
+    order, followed by two closing rows (no feed, weight 0); each stream takes
+    one file per micro-batch.
+    """
+    run = _Run(spark, job)
+    staging = os.path.join(run.root, "staging")
+    landing = os.path.join(run.root, "landing")
+    fs.mkdirs(spark, landing)
+    feed = spark.read.parquet(table_path(tables_dir, "line_feed")).select(*[f.split()[0] for f in LINE_FEED_SCHEMA.split(", ")])
+    stage_slices(feed, "arrived_at", slice_seconds, staging)
+    first = int(time.time() * 1000) - 86_400_000
+    landed = land_all(spark, staging, landing, first)
+    for i in range(2):
+        closing = os.path.join(run.root, f"closing{i}")
+        write_closing_row(spark, closing, LINE_FEED_SCHEMA, {"seq": -1 - i, "arrived_at": CLOSING_AT, "sent_at": CLOSING_AT, "text": ""})
+        for name in fs.list_names(spark, closing):
+            if name.endswith(".parquet"):
+                target = os.path.join(landing, f"slice-closing{i}-{name}")
+                fs.rename(spark, os.path.join(closing, name), target)
+                fs.set_modification_time(spark, target, first + (landed + i) * 1000)
+
+    stream = table_stream(spark, landing, LINE_FEED_SCHEMA, max_files_per_trigger=1)
+    weighted = stream.withColumn("weight", F.when(F.col("feed_id").isNull(), 0).otherwise(1).cast("bigint"))
+    counts_out = os.path.join(run.root, "counts")
+    drops_out = os.path.join(run.root, "dropped")
+    if counts:
+        windowed = event_window_counts(weighted.select("sent_at", "text", "weight"), "sent_at", f"{size_seconds} seconds", delay)
+        q = _start_single_watermark(
+            spark,
+            windowed.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
+            .option("path", counts_out).option("checkpointLocation", os.path.join(run.root, "checkpoint-counts")),
+        )
+        run_to_end(q)
+    if drops:
+        late = dropped_rows(stream.where(F.col("feed_id").isNotNull()), "sent_at", size_seconds, delay)
+        q = _start_single_watermark(
+            spark,
+            late.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
+            .option("path", drops_out).option("checkpointLocation", os.path.join(run.root, "checkpoint-dropped")),
+        )
+        run_to_end(q)
+    return counts_out, drops_out
+
+
+def watermarked_window_count(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
+    """Per-word counts in 3-second windows of sender event time, with a 3-second watermark:
+    each window emitted once when it closes, rows for closed windows dropped."""
+    counts_out, _ = watermarked_replay(spark, tables_dir, "watermarked_window_count", drops=False, **settings)
+    return spark.read.parquet(counts_out).select("window_start", "window_end", "word", "frequency")
+
+
+def late_row_side_output(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
+    """The feed rows that the watermarked event-time count drops: untimed rows and rows
+    whose window had closed when they arrived."""
+    _, drops_out = watermarked_replay(spark, tables_dir, "late_row_side_output", counts=False, **settings)
+    return spark.read.parquet(drops_out).select("seq", "feed_id", "sent_at", "arrived_at", "window_start")

@@ -54,3 +54,17 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` and its parents if missing."""
     p, fs = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move the file ``source`` to ``target`` (a metadata step on most file systems)."""
+    src, fs = _fs(spark, source)
+    dst, _ = _fs(spark, target)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set the modification time of ``path`` in epoch milliseconds."""
+    p, fs = _fs(spark, path)
+    fs.setTimes(p, millis, -1)

@@ -1,0 +1,56 @@
+"""Replaying a stored feed as a stream, in arrival order.
+
+A stored table holds hours or days of arrivals in one place; read as a file
+stream it would arrive as one micro-batch, and no row could ever be late.  A
+replay cuts the table into slices of arrival time (one Spark job writes all
+slices) and lands them in a landing folder with modification times in slice
+order; a file stream with one file per trigger then takes the slices as
+consecutive micro-batches.  Micro-batches follow arrival order the way a live
+landing folder would fill, so watermarks drop late rows as they would in
+production.
+
+Slices shorter than the lateness bound a report cares about keep its late
+rows late: a row can only be dropped for an event that arrived in an earlier
+micro-batch.
+"""
+
+from __future__ import annotations
+
+import os
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from wordtide.sinks import fs
+
+SLICE_COL = "_slice"
+
+
+def stage_slices(lines: DataFrame, time_col: str, slice_seconds: int, staging: str) -> None:
+    """Write ``lines`` under ``staging``, one folder per slice of ``time_col``."""
+    us = F.unix_micros(time_col)
+    step = F.lit(slice_seconds * 1_000_000)
+    sliced = lines.withColumn(SLICE_COL, ((us - F.pmod(us, step)) / step).cast("bigint"))
+    sliced.repartition(SLICE_COL).write.mode("overwrite").partitionBy(SLICE_COL).parquet(staging)
+
+
+def staged_slices(spark: SparkSession, staging: str) -> list[int]:
+    """Slice numbers written under ``staging``, in time order."""
+    prefix = f"{SLICE_COL}="
+    return sorted(int(n[len(prefix):]) for n in fs.list_names(spark, staging) if n.startswith(prefix))
+
+
+def land_all(spark: SparkSession, staging: str, landing: str, first_millis: int) -> int:
+    """Move every staged slice into ``landing`` with modification times increasing by slice.
+
+    A file stream reads files in modification-time order, so with
+    ``maxFilesPerTrigger`` 1 each micro-batch takes exactly the next slice.
+    Returns the number of slices landed.
+    """
+    numbers = staged_slices(spark, staging)
+    for i, number in enumerate(numbers):
+        folder = os.path.join(staging, f"{SLICE_COL}={number}")
+        for name in fs.list_names(spark, folder):
+            if name.endswith(".parquet"):
+                target = os.path.join(landing, f"slice-{number:012d}-{name}")
+                fs.rename(spark, os.path.join(folder, name), target)
+                fs.set_modification_time(spark, target, first_millis + i * 1000)
+    return len(numbers)
