@@ -12,14 +12,15 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(words: pd.Series) -> pd.Series:
     return words.map(lambda w: None if w is None else unicodedata.normalize("NFC", w))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_case(words: pd.Series) -> pd.Series:
     # Each character is lower-cased on its own, so no context rule (such as a
     # word-final sigma) changes the mapping of a character.

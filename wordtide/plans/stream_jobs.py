@@ -52,9 +52,9 @@ WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string
 class _Run:
     """Folders of one streaming run: checkpoint, control input and outputs."""
 
-    def __init__(self, spark: SparkSession, job: str, output: str | None = None):
+    def __init__(self, spark: SparkSession, job: str, output: str | None = None, root: str | None = None):
         self.spark = spark
-        self.root = run_dir(spark, job)
+        self.root = root or run_dir(spark, job)
         self.checkpoint = os.path.join(self.root, "checkpoint")
         self.control = os.path.join(self.root, "control")
         self.table = output or os.path.join(self.root, "table")
@@ -97,9 +97,16 @@ def windowed_feed_counts(
     deduplicate: bool = False,
     text_lines: bool = False,
     output: str | None = None,
+    work_dir: str | None = None,
+    flush: bool = True,
 ) -> DataFrame:
-    """Arrival-window word counts of the feed at ``feed_path``, flushed at end of input."""
-    run = _Run(spark, job, output)
+    """Arrival-window word counts of the feed at ``feed_path``, flushed at end of input.
+
+    ``work_dir`` holds the checkpoint; running again with the same folder
+    resumes where the last run stopped.  With ``flush`` false the run stops
+    without closing the open windows, so a later run can continue them.
+    """
+    run = _Run(spark, job, output, work_dir)
     data, control = _feed_lines(spark, run, feed_path)
     cols = [*keys, "seq", "arrived_at", "text", "weight"]
     lines = exclude_line(data, excluded).select(*cols).unionByName(control.select(*cols))
@@ -109,7 +116,7 @@ def windowed_feed_counts(
     if text_lines:
         counts = counts.withColumn("line", print_line())
     writer = batch_writer(run.table, run.text if text_lines else None)
-    run_to_end(run.start(counts, writer), _feed_closing(run))
+    run_to_end(run.start(counts, writer), _feed_closing(run) if flush else None)
     return read_batches(spark, run.table, ", ".join([f"{k} bigint" for k in keys] + [WINDOW_COUNT_SCHEMA]))
 
 
