@@ -14,8 +14,18 @@ from pyspark.sql import DataFrame
 
 
 def distinct_deliveries(lines: DataFrame, key: Sequence[str] = ("seq",)) -> DataFrame:
-    """One row per delivery key; copies of a row are dropped."""
-    return lines.dropDuplicates(list(key))
+    """One row per delivery key; copies of a row are dropped.
+
+    Copies are exact, so removing duplicate rows over the selected columns
+    (which include the key) keeps one row per key.  That is a hash aggregate
+    on the whole row with a map-side pre-aggregate; ``dropDuplicates`` on the
+    key alone would need a sort-based aggregate to carry string columns.
+    Callers select only the columns they need first.
+    """
+    missing = [k for k in key if k not in lines.columns]
+    if missing:
+        raise ValueError(f"select the delivery key first: {missing}")
+    return lines.distinct()
 
 
 def distinct_deliveries_stream(

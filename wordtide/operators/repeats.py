@@ -44,6 +44,9 @@ def repeat_gaps(
     t = t.withColumn("_prev_ms", F.lag("_ms").over(in_bucket)).withColumn(
         "_is_last", F.lead("_ms").over(in_bucket).isNull()
     )
+    # The windowed tokens feed three branches; a reliable checkpoint computes them once
+    # and cuts the lineage, so a lost executor does not replay the sort.
+    t = t.checkpoint()
 
     # Last sighting time of each (keys, bucket), shifted onto the next bucket of the same keys.
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")

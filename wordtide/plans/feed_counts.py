@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import has_non_separator_space
+from wordtide.functions.text import has_non_separator_space, words
 from wordtide.functions.time import floor_time, utc_date
 from wordtide.functions.unicode import fold_case, nfc
 from wordtide.operators.counts import top_words, top_words_per_group, windowed_word_counts, word_counts
@@ -73,17 +73,27 @@ def event_time_window_count(spark: SparkSession, tables_dir: str, size: str = "2
     return windowed_word_counts(tokenize(feed, keep=["sent_at"]), "sent_at", size)
 
 
-def _day_word_lines(spark: SparkSession, tables_dir: str, period: str, period_col) -> DataFrame:
-    """Per period and word: tokens and distinct lines holding the word.
+def _tokens_and_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` and word: tokens, and lines holding the word.
 
-    Tokens are first summed per (seq, word); after the copy removal the rows
-    are already hash-partitioned by seq, so that step needs no shuffle, and the
-    second step needs no distinct count.
+    Each line contributes one row per token (weight for tokens) and one row
+    per distinct word (weight for lines), so both totals come from a single
+    aggregate with a map-side partial step and no distinct count.
     """
+    w = words("text")
+    cols = [F.col(k) for k in keys]
+    tok = lines.select(*cols, F.explode(w).alias("word"), F.lit(1).alias("_t"), F.lit(0).alias("_l"))
+    per_line = lines.select(*cols, F.explode(F.array_distinct(w)).alias("word"), F.lit(0).alias("_t"), F.lit(1).alias("_l"))
+    return tok.unionByName(per_line)
+
+
+def _day_word_lines(spark: SparkSession, tables_dir: str, period: str, period_col) -> DataFrame:
+    """Per period and word: tokens and distinct lines holding the word."""
     lines = _distinct_feed(spark, tables_dir, "arrived_at", "text").withColumn(period, period_col)
-    per_line = word_counts(tokenize(lines, keep=["seq", period]), keys=[period, "seq"])
-    return per_line.groupBy(period, "word").agg(
-        F.sum("frequency").alias("frequency"), F.count(F.lit(1)).alias("lines")
+    return (
+        _tokens_and_lines(lines, [period])
+        .groupBy(period, "word")
+        .agg(F.sum("_t").cast("bigint").alias("frequency"), F.sum("_l").cast("bigint").alias("lines"))
     )
 
 
@@ -123,8 +133,8 @@ def hourly_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("text").isNull(), 1)).alias("null_lines"),
     )
-    words = word_counts(tokenize(lines, keep=["hour_start"]), keys=["hour_start"])
-    word_stats = words.groupBy("hour_start").agg(
+    vocab = word_counts(tokenize(lines, keep=["hour_start"]), keys=["hour_start"])
+    word_stats = vocab.groupBy("hour_start").agg(
         F.sum("frequency").alias("tokens"), F.count(F.lit(1)).alias("distinct_words")
     )
     out = line_stats.join(word_stats, "hour_start", "left")
@@ -181,14 +191,15 @@ def trending_words(
 def word_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word: first and last arrival of a line holding it, its tokens and its distinct lines."""
     lines = _distinct_feed(spark, tables_dir, "arrived_at", "text")
-    per_line = tokenize(lines, keep=["seq", "arrived_at"]).groupBy("seq", "word").agg(
-        F.first("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("n")
-    )
-    return per_line.groupBy("word").agg(
-        F.min("arrived_at").alias("first_seen"),
-        F.max("arrived_at").alias("last_seen"),
-        F.sum("n").cast("bigint").alias("sightings"),
-        F.count(F.lit(1)).alias("lines"),
+    return (
+        _tokens_and_lines(lines, ["arrived_at"])
+        .groupBy("word")
+        .agg(
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+            F.sum("_t").cast("bigint").alias("sightings"),
+            F.sum("_l").cast("bigint").alias("lines"),
+        )
     )
 
 
