@@ -73,3 +73,23 @@ def database_selected_word_count(
 ) -> DataFrame:
     """Word counts over the lines a caller's query selects at the database."""
     return word_counts(tokenize(jdbc_query_lines(spark, url, query, properties, num_partitions=num_partitions)))
+
+
+def database_count_job(
+    spark: SparkSession,
+    url: str,
+    properties: dict,
+    source_table: str,
+    sink_table: str,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """Count every word of a database line table and append the counts to a database result table.
+
+    One read of ``source_table`` in parallel id ranges, a global count in
+    Spark (exact, case-sensitive), then one append of ``(word, frequency,
+    create_time)`` per word; returns the appended rows.
+    """
+    from wordtide.sinks.jdbc import append_counts
+
+    counts = database_word_count(spark, url, source_table, properties, num_partitions)
+    return append_counts(counts, url, sink_table, properties)

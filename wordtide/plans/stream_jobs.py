@@ -73,8 +73,8 @@ class _Run:
         )
 
 
-def _feed_lines(spark: SparkSession, run: _Run, feed_path: str) -> DataFrame:
-    """Feed lines plus the run's closing rows, each with a weight."""
+def _feed_lines(spark: SparkSession, run: _Run, feed_path: str) -> tuple[DataFrame, DataFrame]:
+    """The feed stream and the run's closing-row stream, each with a weight."""
     data = with_weight(table_stream(spark, feed_path, LINE_FEED_SCHEMA))
     control = with_weight(closing_stream(spark, run.control, LINE_FEED_SCHEMA), 0)
     return data, control
