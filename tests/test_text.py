@@ -18,6 +18,8 @@ def java_split(s):
     return parts
 
 
+# Made-up lines for the test, with deliberately odd white space and control characters:
+# (text, tokens, kept by the exact-line filter, kept by the blank-line filter).
 EDGE = [
     ("", [""], True, False),
     (" ", [], True, False),

@@ -27,7 +27,7 @@ def test_incremental_runs_equal_one_count_even_after_a_failed_run(spark):
     incremental_count(spark, lines_frame(spark, LINES[:2]), root)
     # A run that wrote its data but died before committing leaves no visible trace.
     half = lines_frame(spark, LINES[:5]).where(F.col("id") > 2)
-    half.write.mode("overwrite").parquet(os.path.join(root, "v=00000002"))
+    half.write.parquet(os.path.join(root, "v=00000002-leftover"))
     incremental_count(spark, lines_frame(spark, LINES[:5]), root)
     incremental_count(spark, lines_frame(spark, LINES[:5]), root)
     got = incremental_count(spark, lines_frame(spark, LINES), root)

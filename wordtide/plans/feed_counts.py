@@ -103,8 +103,8 @@ def daily_word_count_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_daily_word_count(counts: DataFrame, path: str) -> None:
-    """Write daily counts as a Parquet table partitioned by day, replacing what was there."""
-    counts.write.mode("overwrite").partitionBy("day").parquet(path)
+    """Write daily counts as a new Parquet table partitioned by day; an existing ``path`` is an error."""
+    counts.write.partitionBy("day").parquet(path)
 
 
 def daily_word_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

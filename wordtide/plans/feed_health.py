@@ -69,14 +69,14 @@ def feed_line_validation(
     quarantine = quarantine or os.path.join(work, "quarantine")
     passed = passed or os.path.join(work, "passed")
     classified_path = os.path.join(work, "classified")
-    classify_lines(spark, tables_dir).write.mode("overwrite").parquet(classified_path)
+    classify_lines(spark, tables_dir).write.parquet(classified_path)
     classified = spark.read.parquet(classified_path)
-    classified.where(F.col("reason").isin(QUARANTINED)).select("seq", "feed_id", "text", "reason").write.mode(
-        "overwrite"
-    ).parquet(quarantine)
+    classified.where(F.col("reason").isin(QUARANTINED)).select("seq", "feed_id", "text", "reason").write.parquet(
+        quarantine
+    )
     classified.where(~F.col("reason").isin(QUARANTINED)).select(
         "seq", "feed_id", "arrived_at", "sent_at", "text"
-    ).write.mode("overwrite").parquet(passed)
+    ).write.parquet(passed)
     return validation_counts(classified)
 
 

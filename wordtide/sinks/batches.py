@@ -1,9 +1,11 @@
 """Micro-batch writers that make a streaming sink exactly-once by batch id.
 
-Each micro-batch is written to its own ``batch_id=<n>`` folder with
-overwrite, so a batch that Spark replays after a failure replaces its earlier
-partial output instead of adding to it.  Reading the root folder returns the
-union of all batches.
+Each micro-batch is written to its own ``batch_id=<n>`` folder.  Spark's
+file committer makes a folder's files visible only when its job commits and
+then writes ``_SUCCESS``; a batch that Spark replays after a failure finds
+that marker and writes nothing again, while a batch whose earlier attempt
+never committed is simply written.  Nothing is deleted.  Reading the root
+folder returns the union of all batches.
 """
 
 from __future__ import annotations
@@ -37,16 +39,20 @@ def batch_writer(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table_done = fs.exists(spark, os.path.join(batch_path(table_root, batch_id), "_SUCCESS"))
+        text_done = text_root is None or fs.exists(spark, os.path.join(batch_path(text_root, batch_id), "_SUCCESS"))
+        if table_done and text_done:
+            return
         out = transform(batch) if transform is not None else batch
-        if text_root is not None:
-            out = out.persist()
+        out = out.persist()
         try:
-            out.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_path(table_root, batch_id))
-            if text_root is not None:
-                out.select(text_col).write.mode("overwrite").text(batch_path(text_root, batch_id))
+            if not table_done:
+                out.write.mode("append").partitionBy(*partition_by).parquet(batch_path(table_root, batch_id))
+            if not text_done:
+                out.select(text_col).write.mode("append").text(batch_path(text_root, batch_id))
         finally:
-            if text_root is not None:
-                out.unpersist()
+            out.unpersist()
 
     return write
 

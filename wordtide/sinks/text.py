@@ -20,8 +20,8 @@ def pair_line(first: str = "word", second: str = "frequency", prefix: str = "")
 
 
 def write_lines(rows: DataFrame, path: str, line: Column | None = None) -> None:
-    """Write one text line per row to ``path`` (replacing it); default line ``(word,frequency)``."""
-    rows.select((line if line is not None else pair_line()).alias("value")).write.mode("overwrite").text(path)
+    """Write one text line per row to a new folder ``path``; default line ``(word,frequency)``."""
+    rows.select((line if line is not None else pair_line()).alias("value")).write.text(path)
 
 
 def stream_lines(rows: DataFrame, path: str, checkpoint: str, line: Column | None = None):

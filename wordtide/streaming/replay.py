@@ -29,7 +29,7 @@ def stage_slices(lines: DataFrame, time_col: str, slice_seconds: int, staging: s
     us = F.unix_micros(time_col)
     step = F.lit(slice_seconds * 1_000_000)
     sliced = lines.withColumn(SLICE_COL, ((us - F.pmod(us, step)) / step).cast("bigint"))
-    sliced.repartition(SLICE_COL).write.mode("overwrite").partitionBy(SLICE_COL).parquet(staging)
+    sliced.repartition(SLICE_COL).write.partitionBy(SLICE_COL).parquet(staging)
 
 
 def staged_slices(spark: SparkSession, staging: str) -> list[int]:
