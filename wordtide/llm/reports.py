@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm import jaccard_join, language_model, packing, quality_model
+from wordtide.llm import jaccard_join, language_model, packing, quality_model, vector_search
+from wordtide.llm import personal_data as pii
+from wordtide.llm import quality_rules as rules
+from wordtide.llm import source_mix as mixing
 from wordtide.sources.tables import documents, read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -41,3 +45,33 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document's set of five-word shingles and the group of near copies it belongs to."""
     return jaccard_join.link_documents(documents(spark, tables_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of every document."""
+    docs = documents(spark, tables_dir)
+    mixed = mixing.mix_sources(docs, mixing.plan(docs))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("repeats") * F.col("size")).alias("taken"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    vectors = rows.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("terms"))
+    return vector_search.search(vectors, F.col("vec_id") % 50 == 0)
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document and whether it reads like ordinary prose."""
+    return rules.judge(documents(spark, tables_dir))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data; the counts and the digest are of the strict patterns."""
+    rows = pii.find(documents(spark, tables_dir).select("doc_id", "text"))
+    counts = [F.size(F.filter("strict", of_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS[:4])]
+    return rows.select("doc_id", *counts, F.sha2(pii.listed(F.col("strict")), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"))
+
+
+def of_kind(number: int) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == number
