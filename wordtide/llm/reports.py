@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm import jaccard_join, language_model, packing, quality_model, vector_search
+from wordtide.llm import jaccard_join, language_model, main_text, packing, quality_model, repeated_passages, vector_search
 from wordtide.llm import personal_data as pii
 from wordtide.llm import quality_rules as rules
 from wordtide.llm import source_mix as mixing
@@ -75,3 +75,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def of_kind(number: int) -> Callable[[Column], Column]:
     return lambda span: span["kind"] == number
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return main_text.extract(read_table(spark, tables_dir, "pages"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document has in common with another."""
+    return repeated_passages.find(documents(spark, tables_dir))
