@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 48 << 20
+SLICE_BYTES = 16 << 20
 
 
 @dataclass
@@ -36,7 +36,7 @@ class Words:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each piece holds about 48 MB of ``column`` or one row."""
+    """Cut batches between rows so that each piece holds about 16 MB of ``column`` or one row."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64)
         at = 0
