@@ -87,7 +87,8 @@ def plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1
         bins.select("source", F.col("bin") / BINS, F.col("rest") - F.col("below"))
     )
     cuts = options.groupBy("source").agg(F.min_by("rank", F.struct("off", "rank")).alias("cut")).toArrow()
-    return same_source(sources, spark.createDataFrame(cuts), "left").select("source", "source_size", "target", "copies", F.coalesce("cut", F.lit(-1.0)).alias("cut"))
+    done = same_source(sources, spark.createDataFrame(cuts), "left").select("source", "source_size", "target", "copies", F.coalesce("cut", F.lit(-1.0)).alias("cut"))
+    return spark.createDataFrame(done.toArrow())  # of known size, so that a join needs no shuffle of the documents while it is small
 
 
 def same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
