@@ -240,8 +240,8 @@ def score(docs: DataFrame, trained: Column, model_file: str, rounds: int = 1) ->
                 batch["trained"],
                 pa.array(words.counts + 1, pa.int64()),
                 pa.array(np.bincount(rows[~rare], minlength=n), pa.int64()),
-                pa.array(np.bincount(rows, base[at], n)),
-                pa.array(np.bincount(rows, log[at], n)),
+                pa.array(np.bincount(rows, base[at], n), pa.float64()),
+                pa.array(np.bincount(rows, log[at], n), pa.float64()),
             ]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.nulls(n, pa.string()), *own], names=names)
             rest = [batch["row"].take(pa.array(rows[rare])), words.vocabulary.take(pa.array(words.codes[rare]))]
