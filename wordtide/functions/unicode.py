@@ -1,7 +1,7 @@
-"""Unicode helpers that Spark SQL has no built-in for.
+"""Unicode helpers for words.
 
-They are vectorized pandas UDFs (Arrow batches, not row-at-a-time) and are
-meant to run on a vocabulary, after counts have collapsed the token stream.
+Spark SQL has no normalization, so :func:`nfc` is a vectorized pandas UDF,
+meant to run on a vocabulary after counts have collapsed the token stream.
 """
 
 from __future__ import annotations
@@ -20,13 +20,6 @@ def _nfc(words: pd.Series) -> pd.Series:
     return words.map(lambda w: None if w is None else unicodedata.normalize("NFC", w))
 
 
-@pandas_udf(StringType())
-def _fold_case(words: pd.Series) -> pd.Series:
-    # Each character is lower-cased on its own, so no context rule (such as a
-    # word-final sigma) changes the mapping of a character.
-    return words.map(lambda w: None if w is None else "".join(ch.lower() for ch in w))
-
-
 def nfc(word: Column | str) -> Column:
     """``word`` in Unicode normalization form NFC; case is not changed."""
     return _nfc(F.col(word) if isinstance(word, str) else word)
@@ -34,4 +27,6 @@ def nfc(word: Column | str) -> Column:
 
 def fold_case(word: Column | str) -> Column:
     """``word`` with every character mapped by the Unicode default lower-case mapping."""
-    return _fold_case(F.col(word) if isinstance(word, str) else word)
+    word = F.col(word) if isinstance(word, str) else word
+    # Sigma has a form of its own at a word's end; mapping it first keeps that rule out.
+    return F.lower(F.translate(word, "Σ", "σ"))

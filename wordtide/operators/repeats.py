@@ -41,23 +41,10 @@ def repeat_gaps(
     t = tokens.withColumn("_ms", epoch_millis(time_col))
     t = t.withColumn("_bucket", F.floor(F.col("_ms") / F.lit(bucket_seconds * 1000)).cast("bigint"))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    t = t.withColumn("_prev_ms", F.lag("_ms").over(in_bucket)).withColumn(
-        "_is_last", F.lead("_ms").over(in_bucket).isNull()
-    )
-    # The windowed tokens feed three branches; a reliable checkpoint computes them once
-    # and cuts the lineage, so a lost executor does not replay the sort.
-    t = t.checkpoint()
-
-    # Last sighting time of each (keys, bucket), shifted onto the next bucket of the same keys.
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = (
-        t.where("_is_last")
-        .select(*keys, "_bucket", F.lag("_ms").over(by_bucket).alias("_carry_ms"))
-        .where(F.col("_carry_ms").isNotNull())
-    )
-    firsts = t.where(F.col("_prev_ms").isNull()).drop("_prev_ms").join(carry, [*keys, "_bucket"], "inner")
-    firsts = firsts.withColumnRenamed("_carry_ms", "_prev_ms")
-    inner = t.where(F.col("_prev_ms").isNotNull())
-    cols = [c for c in tokens.columns]
-    gap = whole_seconds_between(F.col("_ms"), F.col("_prev_ms")).alias("gap_seconds")
-    return inner.select(*cols, gap).unionByName(firsts.select(*cols, gap))
+    # Last sighting in the same keys' previous non-empty bucket; its times are all earlier.
+    carry = t.groupBy(*keys, "_bucket").agg(F.max("_ms").alias("_last_ms"))
+    carry = carry.select(*keys, "_bucket", F.lag("_last_ms").over(by_bucket).alias("_carry_ms"))
+    t = t.withColumn("_prev_ms", F.lag("_ms").over(in_bucket)).join(carry, [*keys, "_bucket"])
+    previous = F.coalesce("_prev_ms", "_carry_ms")
+    return t.where(previous.isNotNull()).select(*tokens.columns, whole_seconds_between(F.col("_ms"), previous).alias("gap_seconds"))

@@ -57,10 +57,11 @@ def word_rate_forecast(
     zero, which keeps absolute errors low.  Only lines of earlier days are used.
     """
     feed = distinct_deliveries(tables.line_feed(spark, tables_dir).select("seq", "arrived_at", "text"))
-    first, last = feed.agg(F.min(utc_date("arrived_at")), F.max(utc_date("arrived_at"))).first()
+    raw = tables.line_feed(spark, tables_dir)
+    first, last = raw.agg(F.min(utc_date("arrived_at")), F.max(utc_date("arrived_at"))).first()
     target = last if forecast_day is None else dt.date.fromisoformat(forecast_day)
     days = (target - first).days
-    training = _hourly_word_counts(feed.where(utc_date("arrived_at") < F.lit(target))).persist()
+    training = _hourly_word_counts(feed.where(utc_date("arrived_at") < F.lit(target)))
     leaders = top_words(training.groupBy("word").agg(F.sum("frequency").alias("frequency")), top).select("word")
     per_hod = (
         training.join(F.broadcast(leaders), "word")
@@ -80,26 +81,29 @@ def word_rate_forecast(
 def word_count_anomaly(
     spark: SparkSession,
     tables_dir: str,
-    top: int = 1000,
     threshold: float = 4.0,
     min_count: int = 10,
 ) -> DataFrame:
     """Flag (hour, word) counts that depart strongly from the word's baseline.
 
-    The baseline of a frequent word is its linear daily trend (least squares
-    over days) spread over the hours by its hour-of-day profile.  A count is
-    flagged when its Poisson z-score ``(count - expected) / sqrt(expected + 1)``
-    reaches ``threshold`` in either direction and the larger of count and
-    expectation is at least ``min_count``.  Hours without the word count as
-    0, so drops are found as well as spikes.
+    Every word that reaches ``min_count`` in some hour is judged.  Its
+    baseline is its linear daily trend (least squares over days) spread over
+    the hours by its hour-of-day profile.  A count is flagged when its Poisson
+    z-score ``(count - expected) / sqrt(expected + 1)`` reaches ``threshold``
+    in either direction and the larger of count and expectation is at least
+    ``min_count``.  Hours without the word count as 0, so drops are found as
+    well as spikes.
     """
-    feed = distinct_deliveries(tables.line_feed(spark, tables_dir).select("seq", "arrived_at", "text"))
-    hourly = _hourly_word_counts(feed).persist()
-    leaders = top_words(hourly.groupBy("word").agg(F.sum("frequency").alias("frequency")), top).select("word")
-    lo, hi = hourly.agg(F.min(F.unix_seconds("hour_start")), F.max(F.unix_seconds("hour_start"))).first()
-    hours = F.sequence(F.lit(lo), F.lit(hi), F.lit(HOUR))
-    grid = leaders.select("word", F.explode(hours).alias("_s")).select("word", F.timestamp_seconds("_s").alias("hour_start"))
-    cells = grid.join(hourly.join(F.broadcast(leaders), "word").select("word", "hour_start", "frequency"), ["word", "hour_start"], "left")
+    raw = tables.line_feed(spark, tables_dir).select("seq", "arrived_at", "text")
+    hourly = _hourly_word_counts(distinct_deliveries(raw))
+    judged = hourly.groupBy("word").agg(F.max("frequency").alias("most")).where(F.col("most") >= min_count).select("word")
+    hour = F.floor(F.unix_seconds("arrived_at") / F.lit(HOUR)) * HOUR
+    first, last = raw.agg(F.min(hour), F.max(hour)).first()
+    if first is None:
+        first = last = 0
+    hours = F.sequence(F.lit(first), F.lit(last), F.lit(HOUR))
+    grid = judged.select("word", F.explode(hours).alias("_s")).select("word", F.timestamp_seconds("_s").alias("hour_start"))
+    cells = grid.join(hourly.select("word", "hour_start", "frequency"), ["word", "hour_start"], "left")
     cells = cells.select(
         "word",
         "hour_start",
@@ -143,28 +147,32 @@ def word_count_anomaly(
 def word_vectors(
     spark: SparkSession,
     tables_dir: str,
-    vocabulary: int = 10_000,
     min_count: int = 5,
+    min_share: float = 1e-5,
+    tokens_per_task: int = 200_000,
     size: int = 32,
     window: int = 5,
     seed: int = 7,
 ) -> DataFrame:
     """Learn a dense vector per frequent word from the words around it in feed lines.
 
-    Lines (one per delivery number) become word sequences; only the
-    ``vocabulary`` most frequent words are kept, which bounds the model that
-    Spark's Word2Vec holds and broadcasts.  Returns word, frequency and the
-    vector as an array of doubles, ready for cosine-similarity search.
+    Lines (one per delivery number) become word sequences.  A word is frequent
+    if it occurs ``min_count`` times and makes up ``min_share`` of all tokens;
+    there can be no more than ``1 / min_share`` such words, which bounds the
+    model that Spark's Word2Vec holds and broadcasts.  Training runs in one
+    task for every ``tokens_per_task`` tokens.  Returns word, frequency and
+    the vector as an array of doubles, ready for cosine-similarity search.
     """
     lines = distinct_deliveries(tables.line_feed(spark, tables_dir).select("seq", "text"))
     tokens = tokenize(lines, keep=["seq"], pos="pos")
-    counts = word_counts(tokens)
-    leaders = top_words(counts, vocabulary).select("word", "frequency")
+    total = tokens.count()
+    leaders = word_counts(tokens).select("word", "frequency").where(F.col("frequency") >= max(min_count, min_share * total))
     kept = tokens.join(F.broadcast(leaders.select("word")), "word")
     sentences = kept.groupBy("seq").agg(F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("s"))
     sentences = sentences.select(F.col("s.word").alias("words")).where(F.size("words") > 1)
     model = Word2Vec(
-        vectorSize=size, minCount=min_count, windowSize=window, seed=seed, inputCol="words", outputCol="v"
+        vectorSize=size, minCount=min_count, windowSize=window, seed=seed, inputCol="words", outputCol="v",
+        numPartitions=1 + total // tokens_per_task,
     ).fit(sentences)
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     return vectors.join(leaders, "word").select("word", "frequency", "vector")

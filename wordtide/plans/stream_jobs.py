@@ -61,8 +61,16 @@ class _Run:
         self.text = os.path.join(self.root, "text")
         fs.mkdirs(spark, self.control)
 
+        self.flushed = os.path.join(self.root, "flushed")
+        if fs.exists(spark, self.flushed):
+            raise ValueError(f"the run in {self.root} closed all its windows and cannot take new rows; run with flush=False to continue later")
+
     def close_with(self, schema: str, values: dict):
-        return lambda: write_closing_row(self.spark, self.control, schema, values)
+        def close() -> None:
+            fs.mkdirs(self.spark, self.flushed)
+            write_closing_row(self.spark, self.control, schema, values)
+
+        return close
 
     def start(self, frame: DataFrame, writer, mode: str = "append"):
         return (
@@ -185,13 +193,14 @@ def per_feed_repeat_intervals(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.select("feed_id", "seq", "pos", "word", "gap_seconds")
 
 
-def sql_running_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_running_word_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running per-word totals of the feed by SQL over the streaming token view.
 
     Each micro-batch emits the totals it changed (update mode); the final
-    table is, per word, the total written by the latest batch.
+    table is, per word, the total written by the latest batch.  A run with the
+    ``work_dir`` of an earlier one goes on from there.
     """
-    run = _Run(spark, "sql_running_word_totals")
+    run = _Run(spark, "sql_running_word_totals", root=work_dir)
     feed = table_stream(spark, table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA).select("text")
     register_token_view(tokenize(feed, weight="frequency"))
     totals = spark.sql(TOKEN_TOTALS_SQL).withColumn("frequency", F.col("frequency").cast("bigint"))
@@ -206,8 +215,10 @@ def feed_line_ingest(
     """Ingest the feed into a clean line table: one row per delivery number, partitioned by UTC arrival date.
 
     The file sink's commit log makes the table exactly-once across restarts.
+    The checkpoint lies beside ``output``, so a later call with the same
+    folder adds only what is new.
     """
-    run = _Run(spark, "feed_line_ingest", output)
+    run = _Run(spark, "feed_line_ingest", output, f"{output.rstrip('/')}-run" if output else None)
     feed = table_stream(spark, table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA)
     lines = feed.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
     lines = lines.withColumn("arrival_date", utc_date("arrived_at"))

@@ -33,6 +33,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     base = shared_dir(spark)
     folder = os.path.join(base, "wordtide", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in folder or folder.startswith("file:"):
+    # Elsewhere Spark's writers make the folder, in the store that its path belongs to.
+    if spark.sparkContext.master.startswith("local") and ("://" not in folder or folder.startswith("file:")):
         os.makedirs(folder.removeprefix("file:"), exist_ok=True)
     return folder

@@ -37,8 +37,8 @@ def table_stream(
 
 
 def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream text files in ``folder``, one row per line, as column ``text``."""
-    return spark.readStream.text(folder).withColumnRenamed("value", "text")
+    """Stream text files in ``folder`` as column ``text``, one row per line; only LF ends a line."""
+    return spark.readStream.text(folder, lineSep="\n").withColumnRenamed("value", "text")
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
