@@ -60,7 +60,10 @@ def anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
                     places.add(place - reach)
         found.append(np.array([[row, place] for place in sorted(places)], np.int64))
     row, place = np.concatenate(found or [np.empty((0, 2), np.int64)]).T
-    return row, place, keys[words.starts[row] + place].view(np.int64), hashes
+    key = keys[words.starts[row] + place]
+    # A text that says the same over and over has one anchor for it, the first.
+    once = np.sort(np.unique(mix(key) + row.astype(np.uint64) * MIX, return_index=True)[1])
+    return row[once], place[once], key[once].view(np.int64), hashes
 
 
 def surroundings(words: Words, hashes: np.ndarray, row: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -95,7 +98,8 @@ def find(docs: DataFrame, percent: int = 80) -> DataFrame:
     anchor, so a group of many copies gives one row per copy, not per pair.
     Letter case of A-Z is ignored; words may be replaced as far as five-word
     shingles stay ``percent`` similar.  Rows without doc_id or with under 50
-    words have no passages; repeated rows of one doc_id count once.
+    words have no passages; repeated rows of one doc_id count once, and so does what a
+    text repeats word by word.
     """
     rows = docs.select("doc_id", "text").where("doc_id is not null")
     kind = dict(rows.dtypes)["doc_id"]
