@@ -3,23 +3,16 @@ import os
 import tempfile
 import time
 
-from pyspark.sql import functions as F
+import pytest
 
+from wordtide.plans import live_text, stream_jobs
+from wordtide.sinks.batches import read_batches, read_text_batches, write_batch
 from wordtide.sources.tables import LINE_FEED_SCHEMA
-from wordtide.plans import stream_jobs
-from wordtide.streaming.event_time import dropped_rows, event_window_counts
-from wordtide.streaming.repeats import stream_repeat_gaps
-from wordtide.operators.tokens import drop_blank, tokenize
-from wordtide.streaming.sources import table_stream
-from tests.test_repeats import F5, F5_WANT
+from wordtide.streaming.event_time import DROPPED_SCHEMA
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def datetime_now_seconds():
-    return time.time()
-
-
 def feed_rows(rows):
     """Rows of (seq, feed_id, ms of arrival, ms of event or None, text)."""
     return [
@@ -28,15 +21,9 @@ def feed_rows(rows):
     ]
 
 
-def land(spark, folder, rows, mtime=None):
-    """Append rows to ``folder`` as new Parquet files; optionally stamp their modification time."""
-    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+def land(spark, folder, rows):
+    """Append rows to ``folder`` as a new Parquet file."""
     spark.createDataFrame(feed_rows(rows), LINE_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-    new = [n for n in os.listdir(folder) if n not in before and n.endswith(".parquet")]
-    if mtime is not None:
-        for n in new:
-            os.utime(os.path.join(folder, n), (mtime, mtime))
-    return new
 
 
 def test_windowed_counts_resume_after_stop(spark):
@@ -62,57 +49,112 @@ def test_deduplicated_window_count_counts_copies_once(spark):
     assert [(r.word, r.frequency) for r in out] == [("a", 3)]
 
 
-def run_repeat_stream(spark, folder, checkpoint, out):
-    stream = table_stream(spark, folder, LINE_FEED_SCHEMA, max_files_per_trigger=1)
-    toks = tokenize(drop_blank(stream), keep=["seq", "arrived_at"], pos="pos")
-    gaps = stream_repeat_gaps(toks, "arrived_at", buckets=4)
-    q = gaps.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).start()
-    q.processAllAvailable()
-    q.stop()
-
-
-def test_repeat_stream_across_restart(spark):
-    root = tempfile.mkdtemp(prefix="wt-")
-    feed, ck, out = os.path.join(root, "feed"), os.path.join(root, "ck"), os.path.join(root, "out")
-    rows = [(s, 1, ms, ms, t) for s, ms, t in F5]
-    land(spark, feed, rows[:2])
-    run_repeat_stream(spark, feed, ck, out)
-    land(spark, feed, rows[2:])
-    run_repeat_stream(spark, feed, ck, out)
-    got = [(r.seq, r.pos, r.word, r.gap_seconds) for r in spark.read.parquet(out).collect()]
-    assert sorted(got) == F5_WANT
-
-
-def test_late_rows_dropped_and_captured(spark):
-    """Micro-batches: a row is late when its window closed before its batch."""
-    root = tempfile.mkdtemp(prefix="wt-")
-    landing = os.path.join(root, "landing")
-    # Batch files as (seq, feed, arrival ms, event ms, text); each file is one micro-batch.
-    batches = [
-        [(1, 1, 0, 0, "a"), (2, 1, 1, 2999, "a"), (3, 1, 2, 3000, "a")],
-        [(4, 1, 10, 1000, "a"), (5, 1, 11, 7000, "b")],
-        [(6, 1, 20, 1500, "a"), (7, 1, 21, None, "a")],
-        [(8, 1, 30, 2000, "a"), (9, 1, 31, 3500, "a")],
-        [(-1, None, 40, 60000, "")],
-        [(-2, None, 41, 60000, "")],
+def stepwise(spark, job, rows, cuts, tmp_path):
+    """The result of ``job`` when ``rows`` land in parts cut at ``cuts``, with a stop after each part."""
+    work = str(tmp_path / "work")
+    for start, end in zip([0, *cuts], [*cuts, len(rows)]):
+        land(spark, str(tmp_path / "line_feed.parquet"), rows[start:end])
+        out = job(spark, str(tmp_path), work_dir=work, flush=end == len(rows))
+    return sorted((tuple(r) for r in out.collect()), key=str)
+
+
+MINUTE = 60_000
+# (seq, feed, arrival ms, event ms, text); line 2 is delivered again in a later part.
+REPEATS = [
+    (1, 1, 0, None, "a b a"),
+    (2, 2, 5_000, None, "a"),
+    (3, 1, 9_999, None, "b"),
+    (2, 2, 5_000, None, "a"),
+    (4, 1, 14 * MINUTE, None, "a"),
+    (5, 1, 40 * MINUTE, None, "c a"),
+]
+
+
+@pytest.mark.parametrize("cuts", [[], [3], [1, 2, 3, 4, 5]])
+def test_repeat_gaps_do_not_depend_on_batches(spark, tmp_path, cuts):
+    got = stepwise(spark, stream_jobs.feed_repeat_intervals, REPEATS, cuts, tmp_path)
+    assert [(seq, pos, word, gap) for seq, pos, word, gap, _ in got] == [
+        (1, 2, "a", 0), (2, 0, "a", 0), (2, 0, "a", 5), (3, 0, "b", 9), (4, 0, "a", 835), (5, 1, "a", 1560),
     ]
-    now = int(datetime_now_seconds())
-    for i, b in enumerate(batches):
-        land(spark, landing, b, mtime=now - 100 + i)
-    stream = table_stream(spark, landing, LINE_FEED_SCHEMA, max_files_per_trigger=1)
-    weighted = stream.withColumn("weight", F.when(F.col("feed_id").isNull(), 0).otherwise(1).cast("bigint"))
-    counts = event_window_counts(weighted.select("sent_at", "text", "weight"), "sent_at", "3 seconds", "3 seconds")
-    q = stream_jobs._start_single_watermark(
-        spark, counts.writeStream.format("memory").queryName("late_counts").trigger(availableNow=True).option("checkpointLocation", os.path.join(root, "ck1"))
-    )
-    q.awaitTermination()
-    got = {(int((r.window_start.timestamp() - BASE.timestamp())), r.word): r.frequency for r in spark.table("late_counts").collect()}
-    # After the second batch the watermark is 7000 - 3000 ms, so window [0, 3 s) is closed
-    # for the events at 1500 and 2000 ms that arrive later; 3500 ms still has an open window.
-    assert got == {(0, "a"): 3, (3, "a"): 2, (6, "b"): 1}
-    late = dropped_rows(stream.where(F.col("feed_id").isNotNull()), "sent_at", 3, "3 seconds", buckets=2)
-    q = stream_jobs._start_single_watermark(
-        spark, late.writeStream.format("memory").queryName("late_rows").trigger(availableNow=True).option("checkpointLocation", os.path.join(root, "ck2"))
-    )
-    q.awaitTermination()
-    assert sorted(r.seq for r in spark.table("late_rows").collect()) == [6, 7, 8]
+    assert {line for *_, line in got} == {"(a,0)", "(a,5)", "(b,9)", "(a,835)", "(a,1560)"}
+    assert read_text_batches(spark, str(tmp_path / "work" / "text")).count() == 6
+
+
+def test_repeat_gaps_within_a_feed(spark, tmp_path):
+    got = stepwise(spark, stream_jobs.per_feed_repeat_intervals, REPEATS, [3], tmp_path)
+    assert got == [(1, 1, 2, "a", 0), (1, 3, 0, "b", 9), (1, 4, 0, "a", 840), (1, 5, 1, "a", 1560), (2, 2, 0, "a", 0)]
+
+
+# Line 3 is 40 minutes late; line 5 has no event time; the window of line 4 is open for 3 s more.
+EVENTS = [
+    (1, 1, 0, 0, "a a"),
+    (2, 1, 50 * MINUTE, 50 * MINUTE, "a"),
+    (3, 1, 51 * MINUTE, 11 * MINUTE, "late"),
+    (4, 1, 51 * MINUTE + 1, 50 * MINUTE - 1, "b"),
+    (5, 1, 52 * MINUTE, None, "untimed"),
+    (6, 1, 90 * MINUTE, 90 * MINUTE, "c"),
+]
+
+
+@pytest.mark.parametrize("cuts", [[], [2], [1, 2, 3, 4, 5]])
+def test_lateness_does_not_depend_on_batches(spark, tmp_path, cuts):
+    got = stepwise(spark, stream_jobs.watermarked_window_count, EVENTS, cuts, tmp_path)
+    starts = {(round((start - BASE.replace(tzinfo=start.tzinfo)).total_seconds()), word, n) for start, _, word, n in got}
+    assert starts == {(0, "a", 2), (3000, "a", 1), (2997, "b", 1), (5400, "c", 1)}
+    dropped = read_batches(spark, str(tmp_path / "work" / "dropped"), DROPPED_SCHEMA)
+    assert {(r["seq"], r["window_start"] is None) for r in dropped.collect()} == {(3, False), (5, True)}
+
+
+def test_late_rows_are_reported(spark, tmp_path):
+    land(spark, str(tmp_path / "line_feed.parquet"), EVENTS)
+    assert {r["seq"] for r in stream_jobs.late_row_side_output(spark, str(tmp_path)).collect()} == {3, 5}
+
+
+def test_unfinished_attempt_is_not_read(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rows = spark.createDataFrame([("a", 1)], "word string, frequency int")
+    rows.write.parquet(f"{root}/batch_id=0/attempt=lost")
+    write_batch(rows, root, 0)
+    write_batch(rows, root, 0)
+    assert read_batches(spark, root, "").count() == 1
+
+
+def wait_for_lines(spark, output, wanted, seconds=90):
+    """The lines under ``output`` once there are ``wanted`` of them."""
+    deadline = time.time() + seconds
+    while time.time() < deadline:
+        lines = [r["line"] for r in read_text_batches(spark, output).collect()]
+        if len(lines) >= wanted:
+            return sorted(lines)
+        time.sleep(1)
+    raise AssertionError(f"{len(lines)} of {wanted} lines after {seconds} s")
+
+
+def live_folders(tmp_path):
+    (tmp_path / "in").mkdir()
+    return [str(tmp_path / name) for name in ("in", "out", "work")]
+
+
+def test_live_word_count_closes_windows_and_goes_on(spark, tmp_path):
+    folders = live_folders(tmp_path)
+    for name, text, total in [("1", "a b\ra\nsimple\n", 2), ("2", "c\n", 3)]:
+        (tmp_path / "in" / name).write_text(text, newline="")
+        query = live_text.start_word_count(spark, *folders)
+        try:
+            lines = wait_for_lines(spark, folders[1], total)
+        finally:
+            query.stop()
+    assert lines == ["word count print>(a,2)", "word count print>(b,1)", "word count print>(c,1)"]
+
+
+def test_live_repeats_are_remembered_after_a_stop(spark, tmp_path):
+    folders = live_folders(tmp_path)
+    for name, text, total in [("1", "a b a\n \n", 1), ("2", "b\n", 2)]:
+        (tmp_path / "in" / name).write_text(text)
+        query = live_text.start_repeat_intervals(spark, *folders)
+        try:
+            lines = wait_for_lines(spark, folders[1], total)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert lines[0] == "(a,0)" and lines[1].startswith("(b,") and len(lines) == 2

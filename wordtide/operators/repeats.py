@@ -29,12 +29,14 @@ def repeat_gaps(
     tiebreak: Sequence[str] = ("seq", "pos"),
     keys: Sequence[str] = ("word",),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``tokens`` that repeat an earlier token with the same ``keys``, plus ``gap_seconds``.
 
     Sightings are ordered by ``time_col``, then by ``tiebreak``.
     ``gap_seconds`` is the difference of the two times, each truncated to
-    milliseconds, divided by 1000 and truncated.  First sightings give no row.
+    milliseconds, divided by 1000 and truncated.  First sightings give no row, unless ``seen`` (``keys``, last_ms)
+    has an earlier one.
     """
     keys = list(keys)
     order = [time_col, *tiebreak]
@@ -44,6 +46,8 @@ def repeat_gaps(
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     # Last sighting in the same keys' previous non-empty bucket; its times are all earlier.
     carry = t.groupBy(*keys, "_bucket").agg(F.max("_ms").alias("_last_ms"))
+    if seen is not None:  # a bucket before all others
+        carry = carry.unionByName(seen.select(*keys, F.lit(None).cast("bigint").alias("_bucket"), F.col("last_ms").alias("_last_ms")))
     carry = carry.select(*keys, "_bucket", F.lag("_last_ms").over(by_bucket).alias("_carry_ms"))
     t = t.withColumn("_prev_ms", F.lag("_ms").over(in_bucket)).join(carry, [*keys, "_bucket"])
     previous = F.coalesce("_prev_ms", "_carry_ms")

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,28 +25,26 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import DEFAULT_EXCLUDED_LINE
 from wordtide.functions.time import utc_date
 from wordtide.operators.counts import top_words_per_group
-from wordtide.operators.tokens import drop_blank, exclude_line, tokenize
+from wordtide.operators.tokens import exclude_line, tokenize
 from wordtide.plans.store_reports import TOKEN_TOTALS_SQL, register_token_view
 from wordtide.session import run_dir
 from wordtide.sinks import fs
-from wordtide.sinks.batches import batch_writer, latest_per_key, read_batches
+from wordtide.sinks.batches import batch_writer, latest_per_key, read_batches, read_updates
 from wordtide.sources.tables import LINE_FEED_SCHEMA, SNAPSHOTS_SCHEMA, table_path
-from wordtide.streaming.event_time import dropped_rows, event_window_counts
-from wordtide.streaming.replay import land_all, stage_slices
-from wordtide.streaming.repeats import stream_repeat_gaps
+from wordtide.streaming.event_time import DROPPED_SCHEMA, WINDOW_COUNT_SCHEMA, event_window_step
+from wordtide.streaming.in_order import InOrder
+from wordtide.streaming.repeats import repeat_step
 from wordtide.streaming.runner import run_to_end
 from wordtide.streaming.sources import closing_stream, table_stream, with_weight, write_closing_row
 from wordtide.streaming.windows import print_line, windowed_array_counts, windowed_stream_counts
 
 ARRIVAL_WINDOW = "3 seconds"
 EVENT_WINDOW = "2 seconds"
-ARRIVAL_DELAY = "10 minutes"
-EVENT_DELAY = "3 seconds"
+ARRIVAL_DELAY_SECONDS = 600
+ARRIVAL_DELAY = f"{ARRIVAL_DELAY_SECONDS} seconds"
 SNAPSHOT_DELAY = "0 seconds"
 CLOSING_AT = dt.datetime(2999, 12, 31, tzinfo=dt.timezone.utc)
 
-WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, frequency bigint"
-
 
 class _Run:
     """Folders of one streaming run: checkpoint, control input and outputs."""
@@ -81,9 +78,9 @@ class _Run:
         )
 
 
-def _feed_lines(spark: SparkSession, run: _Run, feed_path: str) -> tuple[DataFrame, DataFrame]:
+def _feed_lines(spark: SparkSession, run: _Run, feed_path: str, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The feed stream and the run's closing-row stream, each with a weight."""
-    data = with_weight(table_stream(spark, feed_path, LINE_FEED_SCHEMA))
+    data = with_weight(table_stream(spark, feed_path, LINE_FEED_SCHEMA, files_per_batch))
     control = with_weight(closing_stream(spark, run.control, LINE_FEED_SCHEMA), 0)
     return data, control
 
@@ -107,15 +104,18 @@ def windowed_feed_counts(
     output: str | None = None,
     work_dir: str | None = None,
     flush: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Arrival-window word counts of the feed at ``feed_path``, flushed at end of input.
 
     ``work_dir`` holds the checkpoint; running again with the same folder
     resumes where the last run stopped.  With ``flush`` false the run stops
     without closing the open windows, so a later run can continue them.
+    ``files_per_batch`` bounds a micro-batch, and so the windows open at once,
+    when the files lie in order of arrival.
     """
     run = _Run(spark, job, output, work_dir)
-    data, control = _feed_lines(spark, run, feed_path)
+    data, control = _feed_lines(spark, run, feed_path, files_per_batch)
     cols = [*keys, "seq", "arrived_at", "text", "weight"]
     lines = exclude_line(data, excluded).select(*cols).unionByName(control.select(*cols))
     if deduplicate:
@@ -167,29 +167,47 @@ def snapshot_word_count(
     )
 
 
-def _repeat_stream(spark: SparkSession, tables_dir: str, job: str, keys: tuple[str, ...]) -> DataFrame:
-    run = _Run(spark, job)
-    feed = table_stream(spark, table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA)
-    lines = drop_blank(feed.select("seq", "feed_id", "arrived_at", "text"))
-    tokens = tokenize(lines, keep=["seq", "feed_id", "arrived_at"], pos="pos")
-    gaps = stream_repeat_gaps(tokens, "arrived_at", keys=[*keys, "word"])
-    if not keys:
-        gaps = gaps.withColumn("line", F.concat(F.lit("("), "word", F.lit(","), F.col("gap_seconds").cast("string"), F.lit(")")))
-    writer = batch_writer(run.table, None if keys else run.text)
-    run_to_end(run.start(gaps, writer))
-    return read_batches(spark, run.table)
+def _start_in_order(run: _Run, feed_path: str, step, files_per_batch: int | None, flush: bool) -> None:
+    """Run ``step`` over the feed in order of arrival to the end of input; with ``flush``, over the newest lines too."""
+    feed = table_stream(run.spark, feed_path, LINE_FEED_SCHEMA, files_per_batch)
+    ordered = InOrder(step, run.root, ARRIVAL_DELAY_SECONDS)
+    run_to_end(run.start(feed, ordered))
+    if flush:
+        fs.mkdirs(run.spark, run.flushed)
+        ordered.finish(run.spark)
 
 
-def feed_repeat_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _repeat_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    job: str,
+    keys: tuple[str, ...],
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    flush: bool = True,
+) -> DataFrame:
+    run = _Run(spark, job, root=work_dir)
+    line = F.concat(F.lit("("), "word", F.lit(","), F.col("gap_seconds").cast("string"), F.lit(")"))
+    emit = batch_writer(run.table, None if keys else run.text, transform=lambda gaps: gaps.withColumn("line", line))
+    step = repeat_step(run.root, emit, [*keys, "word"])
+    _start_in_order(run, table_path(tables_dir, "line_feed"), step, files_per_batch, flush)
+    schema = "feed_id bigint, seq bigint, pos int, word string, gap_seconds bigint, line string"
+    return read_batches(spark, run.table, schema)
+
+
+def feed_repeat_intervals(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
     """Every repeat of a word on the feed with the whole seconds since it was last seen,
-    also written as ``(word,seconds)`` text lines."""
-    out = _repeat_stream(spark, tables_dir, "feed_repeat_intervals", ())
+    also written as ``(word,seconds)`` text lines.
+
+    With ``flush`` false, the newest ten minutes wait for a later run with the same ``work_dir``.
+    """
+    out = _repeat_stream(spark, tables_dir, "feed_repeat_intervals", (), **settings)
     return out.select("seq", "pos", "word", "gap_seconds", "line")
 
 
-def per_feed_repeat_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def per_feed_repeat_intervals(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
     """Every repeat of a word within one feed with the whole seconds since that feed last sent it."""
-    out = _repeat_stream(spark, tables_dir, "per_feed_repeat_intervals", ("feed_id",))
+    out = _repeat_stream(spark, tables_dir, "per_feed_repeat_intervals", ("feed_id",), **settings)
     return out.select("feed_id", "seq", "pos", "word", "gap_seconds")
 
 
@@ -205,7 +223,9 @@ def sql_running_word_totals(spark: SparkSession, tables_dir: str, work_dir: str
     register_token_view(tokenize(feed, weight="frequency"))
     totals = spark.sql(TOKEN_TOTALS_SQL).withColumn("frequency", F.col("frequency").cast("bigint"))
     run_to_end(run.start(totals, batch_writer(run.table), mode="update"))
-    updates = spark.read.parquet(run.table)
+    updates = read_updates(spark, run.table)
+    if updates is None:
+        return spark.createDataFrame([], "word string, frequency bigint")
     return latest_per_key(updates, ["word"]).select("word", "frequency")
 
 
@@ -262,94 +282,33 @@ def approx_hourly_top_words(
     )
 
 
-REPLAY_SLICE_SECONDS = 3600
-ALLOW_MULTIPLE_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
-
-
-def _start_single_watermark(spark: SparkSession, writer):
-    """Start a one-operator query whose late-row filter uses the watermark of the batch before it.
-
-    With one stateful operator, the watermark that closes windows and the one
-    that drops late rows can be the same, so a row is judged against every
-    event that arrived in an earlier micro-batch.
-    """
-    previous = spark.conf.get(ALLOW_MULTIPLE_CONF, None)
-    spark.conf.set(ALLOW_MULTIPLE_CONF, "false")
-    try:
-        return writer.start()
-    finally:
-        if previous is None:
-            spark.conf.unset(ALLOW_MULTIPLE_CONF)
-        else:
-            spark.conf.set(ALLOW_MULTIPLE_CONF, previous)
-
-
-def watermarked_replay(
+def event_time_run(
     spark: SparkSession,
     tables_dir: str,
     job: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    flush: bool = True,
     size_seconds: int = 3,
-    delay: str = EVENT_DELAY,
-    slice_seconds: int = REPLAY_SLICE_SECONDS,
-    counts: bool = True,
-    drops: bool = True,
-) -> tuple[str, str]:
-    """Replay the stored feed in arrival order through the event-time window count and its
-    side output of dropped rows.  Returns the folders of the two outputs.
-
-    The feed is landed as one file per ``slice_seconds`` of arrival time, in
-    order, followed by two closing rows (no feed, weight 0); each stream takes
-    one file per micro-batch.
-    """
-    run = _Run(spark, job)
-    staging = os.path.join(run.root, "staging")
-    landing = os.path.join(run.root, "landing")
-    fs.mkdirs(spark, landing)
-    feed = spark.read.parquet(table_path(tables_dir, "line_feed")).select(*[f.split()[0] for f in LINE_FEED_SCHEMA.split(", ")])
-    stage_slices(feed, "arrived_at", slice_seconds, staging)
-    first = int(time.time() * 1000) - 86_400_000
-    landed = land_all(spark, staging, landing, first)
-    for i in range(2):
-        closing = os.path.join(run.root, f"closing{i}")
-        write_closing_row(spark, closing, LINE_FEED_SCHEMA, {"seq": -1 - i, "arrived_at": CLOSING_AT, "sent_at": CLOSING_AT, "text": ""})
-        for name in fs.list_names(spark, closing):
-            if name.endswith(".parquet"):
-                target = os.path.join(landing, f"slice-closing{i}-{name}")
-                fs.rename(spark, os.path.join(closing, name), target)
-                fs.set_modification_time(spark, target, first + (landed + i) * 1000)
-
-    stream = table_stream(spark, landing, LINE_FEED_SCHEMA, max_files_per_trigger=1)
-    weighted = stream.withColumn("weight", F.when(F.col("feed_id").isNull(), 0).otherwise(1).cast("bigint"))
-    counts_out = os.path.join(run.root, "counts")
-    drops_out = os.path.join(run.root, "dropped")
-    if counts:
-        windowed = event_window_counts(weighted.select("sent_at", "text", "weight"), "sent_at", f"{size_seconds} seconds", delay)
-        q = _start_single_watermark(
-            spark,
-            windowed.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
-            .option("path", counts_out).option("checkpointLocation", os.path.join(run.root, "checkpoint-counts")),
-        )
-        run_to_end(q)
-    if drops:
-        late = dropped_rows(stream.where(F.col("feed_id").isNotNull()), "sent_at", size_seconds, delay)
-        q = _start_single_watermark(
-            spark,
-            late.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
-            .option("path", drops_out).option("checkpointLocation", os.path.join(run.root, "checkpoint-dropped")),
-        )
-        run_to_end(q)
-    return counts_out, drops_out
+    delay_seconds: int = 3,
+) -> tuple[DataFrame, DataFrame]:
+    """Count the feed by windows of sender event time: the counts, and the rows dropped on the way."""
+    run = _Run(spark, job, root=work_dir)
+    dropped = os.path.join(run.root, "dropped")
+    step = event_window_step(run.root, run.table, dropped, size_seconds, delay_seconds)
+    _start_in_order(run, table_path(tables_dir, "line_feed"), step, files_per_batch, flush)
+    return read_batches(spark, run.table, WINDOW_COUNT_SCHEMA), read_batches(spark, dropped, DROPPED_SCHEMA)
 
 
 def watermarked_window_count(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
-    """Per-word counts in 3-second windows of sender event time, with a 3-second watermark:
+    """Per-word counts in 3-second windows of sender event time, with 3 seconds of delay:
     each window emitted once when it closes, rows for closed windows dropped."""
-    counts_out, _ = watermarked_replay(spark, tables_dir, "watermarked_window_count", drops=False, **settings)
-    return spark.read.parquet(counts_out).select("window_start", "window_end", "word", "frequency")
+    counts, _ = event_time_run(spark, tables_dir, "watermarked_window_count", **settings)
+    return counts.select("window_start", "window_end", "word", "frequency")
 
 
 def late_row_side_output(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
-    """The feed rows that the watermarked event-time count drops: untimed rows and rows
-    whose window had closed when they arrived."""
-    _, drops_out = watermarked_replay(spark, tables_dir, "late_row_side_output", counts=False, **settings)
-    return spark.read.parquet(drops_out).select("seq", "feed_id", "sent_at", "arrived_at", "window_start")
+    """The feed rows that the event-time count drops: untimed rows and rows whose window
+    had closed when they arrived."""
+    _, dropped = event_time_run(spark, tables_dir, "late_row_side_output", **settings)
+    return dropped.select("seq", "feed_id", "sent_at", "arrived_at", "window_start")

@@ -1,16 +1,16 @@
 """Micro-batch writers that make a streaming sink exactly-once by batch id.
 
-Each micro-batch is written to its own ``batch_id=<n>`` folder.  Spark's
-file committer makes a folder's files visible only when its job commits and
-then writes ``_SUCCESS``; a batch that Spark replays after a failure finds
-that marker and writes nothing again, while a batch whose earlier attempt
-never committed is simply written.  Nothing is deleted.  Reading the root
-folder returns the union of all batches.
+Every attempt at a micro-batch writes to a folder of its own,
+``batch_id=<n>/attempt=<id>``, and commits with an empty marker file beside it
+that bears the attempt's name.  A batch that Spark replays after a failure
+finds the marker and writes nothing again; files of an attempt that never
+committed are not read.  Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,38 @@ from pyspark.sql import functions as F
 from wordtide.sinks import fs
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
+MARKER = "_committed-"
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"{BATCH_COL}={batch_id}")
+def committed_folders(spark: SparkSession, root: str, batch: int | str = "*") -> list[str]:
+    """Folders of the committed attempts under ``root``, one a batch."""
+    found = {}
+    for marker in sorted(fs.matching(spark, os.path.join(root, f"{BATCH_COL}={batch}", f"{MARKER}*"))):
+        folder, name = os.path.split(marker)
+        found.setdefault(folder, os.path.join(folder, f"{ATTEMPT_COL}={name.removeprefix(MARKER)}"))
+    return list(found.values())
+
+
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The highest committed batch id, or None before the first."""
+    ids = [int(p.split(f"{BATCH_COL}=")[-1].split("/")[0]) for p in committed_folders(spark, root)]
+    return max(ids, default=None)
+
+
+def write_batch(rows: DataFrame, root: str, batch_id: int, text: bool = False) -> None:
+    """Write ``rows`` as batch ``batch_id``, unless that batch is committed already."""
+    spark = rows.sparkSession
+    if committed_folders(spark, root, batch_id):
+        return
+    attempt = f"a{uuid.uuid4().hex}"
+    folder = os.path.join(root, f"{BATCH_COL}={batch_id}")
+    target = os.path.join(folder, f"{ATTEMPT_COL}={attempt}")
+    if text:
+        rows.write.text(target)
+    else:
+        rows.write.parquet(target)
+    fs.create_empty(spark, os.path.join(folder, MARKER + attempt))
 
 
 def batch_writer(
@@ -30,7 +58,6 @@ def batch_writer(
     text_root: str | None = None,
     text_col: str = "line",
     transform: Callable[[DataFrame], DataFrame] | None = None,
-    partition_by: Sequence[str] = (),
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch as Parquet, and optionally its text lines.
 
@@ -39,29 +66,41 @@ def batch_writer(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table_done = fs.exists(spark, os.path.join(batch_path(table_root, batch_id), "_SUCCESS"))
-        text_done = text_root is None or fs.exists(spark, os.path.join(batch_path(text_root, batch_id), "_SUCCESS"))
-        if table_done and text_done:
-            return
         out = transform(batch) if transform is not None else batch
+        if text_root is None:
+            write_batch(out, table_root, batch_id)
+            return
         out = out.persist()
         try:
-            if not table_done:
-                out.write.mode("append").partitionBy(*partition_by).parquet(batch_path(table_root, batch_id))
-            if not text_done:
-                out.select(text_col).write.mode("append").text(batch_path(text_root, batch_id))
+            write_batch(out, table_root, batch_id)
+            write_batch(out.select(text_col), text_root, batch_id, text=True)
         finally:
             out.unpersist()
 
     return write
 
 
-def read_batches(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame:
-    """All rows written by :func:`batch_writer` under ``table_root``, without the batch id."""
-    if schema is not None and not fs.exists(spark, table_root):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_root).drop(BATCH_COL)
+def read_updates(spark: SparkSession, root: str, batches: Sequence[int] | None = None) -> DataFrame | None:
+    """Committed rows of all or the given ``batches`` with their batch id; None if there are none."""
+    wanted = ["*"] if batches is None else batches
+    folders = [f for b in wanted for f in committed_folders(spark, root, b)]
+    if not folders:
+        return None
+    return spark.read.option("basePath", root).parquet(*folders).drop(ATTEMPT_COL)
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, batches: Sequence[int] | None = None) -> DataFrame:
+    """Committed rows of all or the given ``batches``, without the batch id; empty with ``schema`` if there are none."""
+    rows = read_updates(spark, root, batches)
+    return spark.createDataFrame([], schema) if rows is None else rows.drop(BATCH_COL)
+
+
+def read_text_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Committed text lines as column ``line``."""
+    folders = committed_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], "line string")
+    return spark.read.text(folders, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

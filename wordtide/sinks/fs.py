@@ -7,6 +7,8 @@ bookkeeping lives next to its data and needs no extra service.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,14 +31,29 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to a new file at ``path``, replacing any file there."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob ``pattern``."""
+    p, fs = _fs(spark, pattern)
+    return [st.getPath().toString() for st in fs.globStatus(p) or []]
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file; its name is all it says, so it is never half written."""
     p, fs = _fs(spark, path)
-    out = fs.create(p, True)
+    fs.create(p, False).close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` appear at ``path`` as a whole; an error if something is there already."""
+    draft, fs = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    target, _ = _fs(spark, path)
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(f"another run wrote {path} first")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -54,17 +71,3 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` and its parents if missing."""
     p, fs = _fs(spark, path)
     fs.mkdirs(p)
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move the file ``source`` to ``target`` (a metadata step on most file systems)."""
-    src, fs = _fs(spark, source)
-    dst, _ = _fs(spark, target)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
-
-
-def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
-    """Set the modification time of ``path`` in epoch milliseconds."""
-    p, fs = _fs(spark, path)
-    fs.setTimes(p, millis, -1)

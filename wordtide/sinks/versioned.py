@@ -50,5 +50,5 @@ def commit_version(spark: SparkSession, root: str, data: DataFrame, meta: dict |
     folder = _version_path(root, version)
     data.write.parquet(folder)
     commit = {**(meta or {}), "version": version, "folder": os.path.basename(folder)}
-    fs.write_text(spark, os.path.join(root, COMMITS, f"{version}.json"), json.dumps(commit))
+    fs.publish_text(spark, os.path.join(root, COMMITS, f"{version}.json"), json.dumps(commit))
     return commit

@@ -1,73 +1,76 @@
-"""Event-time windows with a bounded-delay watermark, and the rows it drops.
-
-:func:`event_window_counts` is the append-mode windowed count: a window is
-emitted once, when the watermark (largest event time seen, less the delay)
-passes its end, and a row whose window has already closed is dropped.
-
-:func:`dropped_rows` is its side output.  It runs the same watermark over the
-same input and, in a stateful pandas function that reads the query's current
-watermark, keeps exactly the rows the count drops: rows without an event time
-and rows whose window end is not after the watermark.  Rows are spread over
-hash buckets of their delivery number, so the side output is as parallel as
-the count and holds no state of its own.
+"""Event-time window counts that drop late rows, and the side table of what they drop.
+
+A row is late when its window had ended, by more than the delay, before the
+newest event of all earlier arrival minutes.  That depends on the rows alone,
+not on how the stream was cut into micro-batches.  Between batches two things
+are kept: the newest event time so far, and the counts of windows still open.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from wordtide.streaming.windows import windowed_stream_counts
-
-DEFAULT_BUCKETS = 64
-
 
-def event_window_counts(lines: DataFrame, time_col: str, size: str, delay: str) -> DataFrame:
-    """Append-mode window counts of weighted lines on ``time_col``; rows without it are left out."""
-    return windowed_stream_counts(lines.where(F.col(time_col).isNotNull()), time_col, size, delay)
+from wordtide.operators.counts import windowed_word_counts
+from wordtide.operators.tokens import tokenize
+from wordtide.sinks.batches import read_batches, write_batch
+from wordtide.streaming.in_order import MINUTE_US
 
+WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, frequency bigint"
+DROPPED_SCHEMA = "seq bigint, feed_id bigint, sent_at timestamp, arrived_at timestamp, window_start timestamp"
 
-def _late_function():
-    """The per-bucket filter, built as a closure so Spark ships its code to the Python workers."""
 
-    def late_rows(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        for frame in frames:
-            untimed = frame["_end_us"].isna()
-            late = untimed | (frame["_end_us"] <= watermark_us)
-            if late.any():
-                yield frame.loc[late].drop(columns=["_bucket", "_end_us"])
+def mark_late(lines: DataFrame, newest_us: int | None, size_seconds: int, delay_seconds: int) -> DataFrame:
+    """``lines`` with window_start and late; ``newest_us`` is the newest event before them.
 
-    return late_rows
-
-
-def dropped_rows(
-    lines: DataFrame,
-    time_col: str,
-    size_seconds: int,
-    delay: str,
-    columns: tuple[str, ...] = ("seq", "feed_id", "sent_at", "arrived_at"),
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Rows a ``size_seconds`` window count with watermark ``delay`` on ``time_col`` drops.
-
-    Returns ``columns`` and window_start (NULL for rows without an event time).
+    Rows without an event time are late and have no window.  The running
+    maximum is over one row a minute, so it needs no partitions.
     """
-    us = F.unix_micros(time_col)
-    step = F.lit(size_seconds * 1_000_000)
-    start_us = us - F.pmod(us, step)
-    marked = lines.withWatermark(time_col, delay).select(
-        F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("_bucket"),
-        *columns,
-        F.timestamp_micros(start_us).alias("window_start"),
-        (start_us + step).alias("_end_us"),
-    )
-    types = {f.name: f.dataType.simpleString() for f in marked.schema.fields}
-    out_schema = ", ".join(f"{c} {types[c]}" for c in [*columns, "window_start"])
-    return marked.groupBy("_bucket").applyInPandasWithState(
-        _late_function(), out_schema, "unused int", "append", GroupStateTimeout.NoTimeout
+    minute = F.floor(F.unix_micros("arrived_at") / F.lit(MINUTE_US))
+    lines = lines.withColumns({"_minute": minute, "_event_us": F.unix_micros("sent_at")})
+    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = lines.groupBy("_minute").agg(F.max("_event_us").alias("_newest"))
+    before = F.greatest(F.max("_newest").over(earlier), F.lit(newest_us).cast("bigint"))
+    minutes = minutes.select("_minute", before.alias("_before"))
+
+    size_us = size_seconds * 1_000_000
+    start = F.col("_event_us") - F.pmod("_event_us", F.lit(size_us))
+    closed = start + F.lit(size_us) <= F.col("_before") - F.lit(delay_seconds * 1_000_000)
+    marked = lines.join(minutes, "_minute").withColumns(
+        {"window_start": F.timestamp_micros(start), "late": F.col("sent_at").isNull() | F.coalesce(closed, F.lit(False))}
     )
+    return marked.drop("_minute", "_event_us", "_before")
+
+
+def event_window_step(root: str, counts: str, dropped: str, size_seconds: int, delay_seconds: int) -> Callable[..., None]:
+    """A step that writes each window's word counts to ``counts`` once it closes, and late rows to ``dropped``."""
+    newest_table, open_table = os.path.join(root, "newest-event"), os.path.join(root, "open-windows")
+
+    def step(lines: DataFrame, batch_id: int, last: bool = False) -> None:
+        spark = lines.sparkSession
+        row = read_batches(spark, newest_table, "newest_us bigint", [batch_id - 1]).first()
+        newest = row["newest_us"] if row else None
+        marked = mark_late(lines, newest, size_seconds, delay_seconds)
+        write_batch(marked.where("late").select("seq", "feed_id", "sent_at", "arrived_at", "window_start"), dropped, batch_id)
+
+        tokens = tokenize(marked.where("not late"), keep=["sent_at"])
+        totals = windowed_word_counts(tokens, "sent_at", f"{size_seconds} seconds")
+        totals = totals.unionByName(read_batches(spark, open_table, WINDOW_COUNT_SCHEMA, [batch_id - 1]))
+        totals = totals.groupBy("window_start", "window_end", "word").agg(F.sum("frequency").alias("frequency"))
+
+        latest = lines.agg(F.greatest(F.max(F.unix_micros("sent_at")), F.lit(newest).cast("bigint")).alias("newest_us"))
+        newest = latest.first()["newest_us"]
+        closed = F.unix_micros("window_end") <= F.lit((newest or 0) - delay_seconds * 1_000_000)
+        closed = F.lit(last) | closed
+        totals = totals.persist()
+        try:
+            write_batch(totals.where(closed), counts, batch_id)
+            write_batch(totals.where(~closed), open_table, batch_id)
+        finally:
+            totals.unpersist()
+        write_batch(spark.createDataFrame([(newest,)], "newest_us bigint"), newest_table, batch_id)
+
+    return step

@@ -1,93 +1,55 @@
-"""Streaming repeat intervals: each word's last-seen time kept as state.
-
-Calling Python once per word and micro-batch costs milliseconds per word, so
-the state is grouped: tokens are keyed by a hash bucket of the word (or of
-feed and word), and each bucket's state holds the last-seen times of all its
-words as parallel arrays.  Per micro-batch, Spark hands each bucket's tokens
-to the state function as Arrow-backed pandas frames; the function sorts them
-by (key, time, seq, pos), measures every sighting against the previous one of
-its key (the first against the stored last-seen time), and stores each key's
-latest time.  Python runs once per bucket and batch, with vectorized pandas
-steps inside.  The bucket count is a setting: more buckets mean smaller state
-rows and more parallelism.
-
-State never expires: a word seen once long ago still yields a gap when it
-returns.  Spark checkpoints the state with the query, so a restart resumes
-with the same last-seen times.  Stream and batch agree when each key's times
-do not decrease across micro-batches, as holds for arrival time; a gap from
-out-of-order input is negative and truncated toward zero.
+"""Streaming repeat intervals: each word's last sighting kept between micro-batches.
+
+Within a batch the gaps come from :func:`wordtide.operators.repeats.repeat_gaps`,
+which spreads a hot word over many tasks.  A word's first sighting in a batch is
+measured against a table of last sightings.  Each batch adds the words it saw to
+that table; every ``MERGE_EVERY`` batches the whole table is written anew, so
+reading it never takes more than that many folders.  Sightings never expire: a
+word seen once long ago still yields a gap when it returns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import os
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-DEFAULT_BUCKETS = 64
-
 
-def _gap_function(keys: list[str]):
-    """The per-bucket state function, built as a closure so Spark ships its code to the Python workers."""
-    order = [*keys, "_us", "seq", "pos"]
+from wordtide.operators.repeats import repeat_gaps
+from wordtide.operators.tokens import drop_blank, tokenize
+from wordtide.sinks.batches import read_batches, write_batch
 
-    def gaps_for_bucket(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        group = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
-        if state.exists:
-            stored = state.get
-            seen = pd.DataFrame({k: list(stored[i]) for i, k in enumerate(keys)})
-            seen["_seen_ms"] = np.asarray(stored[len(keys)], dtype="int64")
-        else:
-            seen = pd.DataFrame({k: pd.Series([], dtype=group[k].dtype) for k in keys})
-            seen["_seen_ms"] = pd.Series([], dtype="int64")
+MERGE_EVERY = 20
 
-        prev = group.groupby(keys, sort=False, dropna=False)["_ms"].shift(1)
-        first = prev.isna()
-        if first.any():
-            looked_up = group.loc[first, keys].merge(seen, on=keys, how="left")["_seen_ms"].to_numpy()
-            prev = prev.to_numpy(dtype="float64")
-            prev[first.to_numpy()] = looked_up
-        else:
-            prev = prev.to_numpy(dtype="float64")
-        keep = ~np.isnan(prev)
-        ms = group["_ms"].to_numpy(dtype="int64")
-        # Whole seconds, truncated toward zero as integer division in Java does.
-        gaps = np.trunc((ms - np.nan_to_num(prev)) / 1000.0).astype("int64")
 
-        latest = group.groupby(keys, sort=False, dropna=False).tail(1)[[*keys, "_ms"]].rename(columns={"_ms": "_seen_ms"})
-        merged = pd.concat([seen, latest], ignore_index=True).drop_duplicates(keys, keep="last")
-        state.update(tuple([merged[k].tolist() for k in keys] + [merged["_seen_ms"].astype("int64").tolist()]))
+def repeat_step(
+    root: str, emit: Callable[[DataFrame, int], None], keys: Sequence[str] = ("word",)
+) -> Callable[..., None]:
+    """A step that passes every repeat in its lines to ``emit(gaps, batch_id)``.
 
-        out = group.loc[keep, [*keys, "seq", "pos"]]
-        out["gap_seconds"] = gaps[keep]
-        yield out
+    Lines have seq, arrived_at, text and the ``keys`` other than word.  Gaps
+    have the ``keys``, seq, pos and gap_seconds; a line that comes after later
+    ones of its word is given a gap of 0.
+    """
+    table = os.path.join(root, "last-seen")
+    keys = list(keys)
+    line_keys = [k for k in keys if k != "word"]
 
-    return gaps_for_bucket
+    def step(lines: DataFrame, batch_id: int, last: bool = False) -> None:
+        tokens = tokenize(drop_blank(lines), keep=[*line_keys, "seq", "arrived_at"], pos="pos")
+        types = {f.name: f.dataType.simpleString() for f in tokens.schema.fields}
+        schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["last_ms bigint"])
+        merged = max(batch_id - 1, 0) // MERGE_EVERY * MERGE_EVERY
+        seen = read_batches(lines.sparkSession, table, schema, range(merged, batch_id))
+        seen = seen.groupBy(*keys).agg(F.max("last_ms").alias("last_ms"))
 
+        gaps = repeat_gaps(tokens, "arrived_at", keys=keys, seen=seen)
+        emit(gaps.select(*keys, "seq", "pos", F.greatest("gap_seconds", F.lit(0)).alias("gap_seconds")), batch_id)
 
-def stream_repeat_gaps(
-    tokens: DataFrame, time_col: str, keys: Sequence[str] = ("word",), buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Append-mode stream of repeats: the ``keys``, seq, pos and ``gap_seconds``.
+        latest = tokens.select(*keys, F.unix_millis("arrived_at").alias("last_ms"))
+        if batch_id % MERGE_EVERY == 0:
+            latest = latest.unionByName(seen)
+        write_batch(latest.groupBy(*keys).agg(F.max("last_ms").alias("last_ms")), table, batch_id)
 
-    ``tokens`` needs the ``keys``, ``time_col``, ``seq`` and ``pos`` columns.
-    """
-    keys = list(keys)
-    prepared = tokens.select(
-        F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket"),
-        *keys,
-        "seq",
-        "pos",
-        F.unix_micros(time_col).alias("_us"),
-        F.unix_millis(time_col).alias("_ms"),
-    )
-    types = {f.name: f.dataType.simpleString() for f in prepared.schema.fields}
-    out_schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["seq bigint", "pos int", "gap_seconds bigint"])
-    state_schema = ", ".join([f"{k}_keys array<{types[k]}>" for k in keys] + ["last_ms array<bigint>"])
-    return prepared.groupBy("_bucket").applyInPandasWithState(
-        _gap_function(keys), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    return step
