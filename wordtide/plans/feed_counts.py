@@ -103,8 +103,11 @@ def daily_word_count_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_daily_word_count(counts: DataFrame, path: str) -> None:
-    """Write daily counts as a new Parquet table partitioned by day; an existing ``path`` is an error."""
-    counts.write.partitionBy("day").parquet(path)
+    """Write daily counts as a new Parquet table partitioned by day; an existing ``path`` is an error.
+
+    Rows are gathered by day first, so that a day gets few files; Spark splits days that are large.
+    """
+    counts.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(path)
 
 
 def daily_word_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -20,13 +20,6 @@ MAX_LINE_CHARS = 1024
 MINUTE = 60
 
 
-def _per_seq(feed: DataFrame, *cols: str) -> DataFrame:
-    """One row per (feed_id, seq) with the copies' shared columns and the number of deliveries."""
-    return feed.groupBy("feed_id", "seq").agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in cols], F.count(F.lit(1)).alias("deliveries")
-    )
-
-
 def line_class(text: str = "text", excluded: str = DEFAULT_EXCLUDED_LINE, max_chars: int = MAX_LINE_CHARS):
     """The first class that fits a line: null_text, blank, excluded, too_long or kept."""
     t = F.col(text)
@@ -46,7 +39,8 @@ QUARANTINED = ["null_text", "blank", "too_long"]
 def classify_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (feed_id, seq) with the line, its class and its number of deliveries."""
     feed = tables.line_feed(spark, tables_dir).select("feed_id", "seq", "arrived_at", "sent_at", "text")
-    return _per_seq(feed, "arrived_at", "sent_at", "text").withColumn("reason", line_class())
+    lines = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("deliveries"))
+    return lines.withColumn("reason", line_class())
 
 
 def validation_counts(classified: DataFrame) -> DataFrame:
@@ -56,28 +50,17 @@ def validation_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("feed_id").agg(*aggs, copies)
 
 
-def feed_line_validation(
-    spark: SparkSession, tables_dir: str, quarantine: str | None = None, passed: str | None = None
-) -> DataFrame:
-    """Validate feed lines, write bad ones to a quarantine table and good ones on; return the per-feed counts.
+def feed_line_validation(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Sort feed lines into good and bad ones and return the per-feed counts.
 
-    The classified lines are written once; the quarantine, the passed lines
-    and the counts are all read from that written table, so the feed is
-    scanned a single time.
+    Each line is written once to the table ``output``, in the folder
+    ``outcome=passed`` or ``outcome=quarantined``, with the reason; the counts
+    are read from there.
     """
-    work = run_dir(spark, "feed_line_validation")
-    quarantine = quarantine or os.path.join(work, "quarantine")
-    passed = passed or os.path.join(work, "passed")
-    classified_path = os.path.join(work, "classified")
-    classify_lines(spark, tables_dir).write.parquet(classified_path)
-    classified = spark.read.parquet(classified_path)
-    classified.where(F.col("reason").isin(QUARANTINED)).select("seq", "feed_id", "text", "reason").write.parquet(
-        quarantine
-    )
-    classified.where(~F.col("reason").isin(QUARANTINED)).select(
-        "seq", "feed_id", "arrived_at", "sent_at", "text"
-    ).write.parquet(passed)
-    return validation_counts(classified)
+    output = output or os.path.join(run_dir(spark, "feed_line_validation"), "lines")
+    outcome = F.when(F.col("reason").isin(QUARANTINED), "quarantined").otherwise("passed")
+    classify_lines(spark, tables_dir).withColumn("outcome", outcome).write.partitionBy("outcome").parquet(output)
+    return validation_counts(spark.read.parquet(output))
 
 
 def feed_arrival_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,13 +68,15 @@ def feed_arrival_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = tables.line_feed(spark, tables_dir).select("feed_id", "seq", "arrived_at", "text")
     feed = feed.withColumn("minute_start", floor_time("arrived_at", MINUTE))
     per_seq = feed.groupBy("feed_id", "minute_start", "seq").agg(
-        F.first("text").alias("text"), F.count(F.lit(1)).alias("deliveries")
+        F.bool_or(F.col("text").isNull()).alias("is_null"),
+        F.bool_or(is_blank("text")).alias("is_blank"),
+        F.count(F.lit(1)).alias("deliveries"),
     )
     rates = per_seq.groupBy("feed_id", "minute_start").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("deliveries") - 1).cast("bigint").alias("copies"),
-        F.count(F.when(F.col("text").isNull(), 1)).alias("null_lines"),
-        F.count(F.when(is_blank("text"), 1)).alias("blank_lines"),
+        F.count_if("is_null").alias("null_lines"),
+        F.count_if("is_blank").alias("blank_lines"),
     )
     hosts = tables.feeds(spark, tables_dir).select("feed_id", "host")
     return rates.join(hosts, "feed_id", "left").select(
@@ -106,6 +91,8 @@ def feed_silence_periods(spark: SparkSession, tables_dir: str, min_seconds: int
     first and last value, which is all a gap longer than a minute can start
     or end at; the ordering window then sees at most one pair per busy minute.
     """
+    if min_seconds < MINUTE:
+        raise ValueError(f"min_seconds must be at least {MINUTE}")
     feed = tables.line_feed(spark, tables_dir).select("feed_id", "arrived_at")
     minute = feed.groupBy("feed_id", floor_time("arrived_at", MINUTE).alias("m")).agg(
         F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")

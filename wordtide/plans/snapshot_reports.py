@@ -28,11 +28,15 @@ def snapshot_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predecessors(reads: DataFrame) -> DataFrame:
     """Map each read to the read before it in (taken_at, snapshot_id) order.
 
-    The window runs over two small columns per read, not over the read contents.
+    Reads are ordered within each hour; an hour's first read follows the last
+    one of the hour before it that has any.  Only that step orders all hours.
     """
-    order = Window.orderBy("taken_at", "snapshot_id")
-    return reads.select(
-        "snapshot_id", F.lag("snapshot_id").over(order).alias("previous_id")
+    reads = reads.select("snapshot_id", "taken_at", F.date_trunc("hour", "taken_at").alias("hour"))
+    last = reads.groupBy("hour").agg(F.max_by("snapshot_id", F.struct("taken_at", "snapshot_id")).alias("last_id"))
+    before = last.select("hour", F.lag("last_id").over(Window.orderBy("hour")).alias("carried_id"))
+    within = F.lag("snapshot_id").over(Window.partitionBy("hour").orderBy("taken_at", "snapshot_id"))
+    return reads.withColumn("within_id", within).join(before, "hour").select(
+        "snapshot_id", F.coalesce("within_id", "carried_id").alias("previous_id")
     )
 
 

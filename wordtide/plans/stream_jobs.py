@@ -152,11 +152,15 @@ def deduplicated_windowed_word_count(spark: SparkSession, tables_dir: str, **set
 
 
 def snapshot_word_count(
-    spark: SparkSession, tables_dir: str, size: str = EVENT_WINDOW, delay: str = SNAPSHOT_DELAY
+    spark: SparkSession,
+    tables_dir: str,
+    size: str = EVENT_WINDOW,
+    delay: str = SNAPSHOT_DELAY,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Per 2-second event-time window and word over whole-table reads stamped with their read time."""
     run = _Run(spark, "snapshot_word_count")
-    data = with_weight(table_stream(spark, table_path(tables_dir, "snapshots"), SNAPSHOTS_SCHEMA))
+    data = with_weight(table_stream(spark, table_path(tables_dir, "snapshots"), SNAPSHOTS_SCHEMA, files_per_batch))
     control = with_weight(closing_stream(spark, run.control, SNAPSHOTS_SCHEMA), 0)
     reads = data.unionByName(control)
     counts = windowed_array_counts(reads, "taken_at", size, delay)
@@ -230,7 +234,11 @@ def sql_running_word_totals(spark: SparkSession, tables_dir: str, work_dir: str
 
 
 def feed_line_ingest(
-    spark: SparkSession, tables_dir: str, output: str | None = None, delay: str = ARRIVAL_DELAY
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    delay: str = ARRIVAL_DELAY,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ingest the feed into a clean line table: one row per delivery number, partitioned by UTC arrival date.
 
@@ -239,7 +247,7 @@ def feed_line_ingest(
     folder adds only what is new.
     """
     run = _Run(spark, "feed_line_ingest", output, f"{output.rstrip('/')}-run" if output else None)
-    feed = table_stream(spark, table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA)
+    feed = table_stream(spark, table_path(tables_dir, "line_feed"), LINE_FEED_SCHEMA, files_per_batch)
     lines = feed.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
     lines = lines.withColumn("arrival_date", utc_date("arrived_at"))
     query = (
@@ -255,7 +263,11 @@ def feed_line_ingest(
 
 
 def approx_hourly_top_words(
-    spark: SparkSession, tables_dir: str, k: int = 10, delay: str = ARRIVAL_DELAY
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 10,
+    delay: str = ARRIVAL_DELAY,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The ``k`` most frequent words of each arrival hour, ranked as each hour closes.
 
@@ -265,7 +277,7 @@ def approx_hourly_top_words(
     hours' vocabularies.
     """
     run = _Run(spark, "approx_hourly_top_words")
-    data, control = _feed_lines(spark, run, table_path(tables_dir, "line_feed"))
+    data, control = _feed_lines(spark, run, table_path(tables_dir, "line_feed"), files_per_batch)
     cols = ["seq", "arrived_at", "text", "weight"]
     lines = data.select(*cols).unionByName(control.select(*cols))
     lines = lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
