@@ -4,8 +4,8 @@ Each job reads its table as a stream with a declared schema, runs one
 streaming query with its own checkpoint, writes what the sink receives, and
 returns that output read back from storage.  Run against a stored table the
 input is bounded, so the jobs end by landing a closing row that flushes the
-last windows (see :mod:`wordtide.streaming.runner`); against a live landing
-folder the same queries simply keep running.
+last windows (see :mod:`wordtide.streaming.runner`).  Jobs that keep running
+until they are stopped are in :mod:`wordtide.plans.live_text`.
 
 Settings default to the service's constants: 3-second arrival windows,
 2-second event-time windows, the excluded line ``simple`` and a 3-second
