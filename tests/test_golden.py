@@ -12,28 +12,22 @@ from wordtide.sources.lines import literal_lines, stamp_snapshot
 
 
 def test_token_view_projection_and_totals(spark):
-    lines = literal_lines(spark, ["asd qwer", "ddd bhj"])
+    lines = literal_lines(spark, ["the tide turns", "low tide"])
     register_token_view(tokenize(lines, weight="frequency"))
-    assert sorted(tuple(r) for r in spark.sql(TOKEN_PROJECTION_SQL).collect()) == [
-        ("asd", 1), ("bhj", 1), ("ddd", 1), ("qwer", 1)
-    ]
-    repeated = literal_lines(spark, ["asd qwer", "qwer zxcv bnm", "asd asd"])
-    register_token_view(tokenize(repeated, weight="frequency"))
-    assert spark.sql(TOKEN_PROJECTION_SQL).count() == 7
-    assert sorted(tuple(r) for r in spark.sql(TOKEN_TOTALS_SQL).collect()) == [
-        ("asd", 3), ("bnm", 1), ("qwer", 2), ("zxcv", 1)
-    ]
+    tokens = sorted(tuple(r) for r in spark.sql(TOKEN_PROJECTION_SQL).collect())
+    assert tokens == [("low", 1), ("the", 1), ("tide", 1), ("tide", 1), ("turns", 1)]
+    totals = sorted(tuple(r) for r in spark.sql(TOKEN_TOTALS_SQL).collect())
+    assert totals == [("low", 1), ("the", 1), ("tide", 2), ("turns", 1)]
 
 
 def test_append_counts_twice_keeps_both_runs(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "word_count_sum")
-    lines = literal_lines(spark, ["asd qwer", "qwer zxcv bnm", "asd asd"])
-    counts = word_counts(tokenize(lines))
+    counts = word_counts(tokenize(literal_lines(spark, ["rain", "wind and rain and rain"])))
     first = append_to_table(counts, path).collect()
-    assert sorted((r.word, r.frequency) for r in first) == [("asd", 3), ("bnm", 1), ("qwer", 2), ("zxcv", 1)]
+    assert sorted((r.word, r.frequency) for r in first) == [("and", 2), ("rain", 3), ("wind", 1)]
     assert all(r.create_time is not None for r in first)
     assert dict(spark.read.parquet(path).dtypes)["frequency"] == "int"
-    assert append_to_table(counts, path).count() == 8
+    assert append_to_table(counts, path).count() == 6
 
 
 def test_append_fails_beyond_int_range_and_writes_nothing(spark):
