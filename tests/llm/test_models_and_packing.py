@@ -68,6 +68,16 @@ def test_mix_meets_targets(spark):
     assert len(rows) == 2 and all(abs(r["taken"] - r["target"]) < 30 and r["most"] <= 2 for r in rows)
 
 
+def test_mix_passes_over_documents_that_are_too_long(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, 4000), prose(rng, 2500), *(prose(rng, rng.randrange(1, 60)) for _ in range(400))]
+    rows = [(i, text, source) for source in ("a", "b", "c") for i, text in enumerate([*texts, texts[5], None, " "])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = source_mix.mix_sources(docs, source_mix.plan(docs))
+    rows = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("repeats")).alias("taken"), F.first("target").alias("target"), F.max("repeats").alias("most")).collect()
+    assert len(rows) == 3 and all(abs(r["taken"] - r["target"]) <= 0.01 * r["target"] and r["most"] <= 2 for r in rows)
+
+
 def test_pieces_rebuild_every_document(spark):
     rng = random.Random(10)
     texts = [None, "", " ", "a  b \n c\n \nd   ", "don't stop<|endoftext|>", "naïve  　x 12345!!", "x" * 5000, *(prose(rng, rng.randrange(1, 900)) for _ in range(60))]

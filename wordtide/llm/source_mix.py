@@ -3,15 +3,18 @@
 Every source gets a target number of words.  All its documents are taken
 whole as many times as fit; what is left is drawn by order sampling: a
 document's rank is its random odds divided by its inclusion odds, and the
-lowest ranks are taken until the words reach the target.  The draw depends
-only on the document, so reruns agree, and it needs no list of documents: one
-cut per source decides.
+lowest ranks are taken until the words reach the target.  A document too long
+for what is left is passed over.  The draw depends only on the document, so
+reruns agree, and it needs no list of documents: a few ranges of ranks per
+source decide.
 """
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.stored import computed, stored
@@ -19,6 +22,7 @@ from wordtide.llm.stored import computed, stored
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 BINS = 1024
 FULL_LENGTH = 512
+NEAR = 0.005
 
 
 def word_count(text: Column) -> Column:
@@ -57,38 +61,69 @@ def targets(sizes: dict[str | None, int], weights: tuple[int, ...], share: float
     return out
 
 
+def small_table(spark: SparkSession, rows: list[tuple], **kinds: pa.DataType) -> DataFrame:
+    """A table of known size, so that a join with it needs no shuffle while it is small."""
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return spark.createDataFrame(pa.table({name: pa.array(x, kind) for x, (name, kind) in zip(columns, kinds.items())}))
+
+
+def draw(ranks: DataFrame, wanted: dict[str | None, float], near: dict[str | None, float]) -> dict[str | None, list[dict[str, float]]]:
+    """Ranges of ranks per source whose documents have about as many words as ``wanted``.
+
+    ``ranks`` has source, size and rank.  Documents are taken by rank up to
+    the first that would exceed what is left; the draw goes on behind it with
+    documents that fit, until at most ``near`` words are left or none fits.
+    It ends with one that exceeds it after all if that comes nearer.
+    """
+    spark, ranges, options = ranks.sparkSession, {name: [] for name in wanted}, {name: [] for name in wanted}
+    todo = {name: (-1.0, math.inf, float(left)) for name, left in wanted.items() if left > 0}
+    while todo:
+        kinds = dict(source=pa.string(), after=pa.float64(), most=pa.float64(), left=pa.float64())
+        rows = same_source(ranks, small_table(spark, [(name, *own) for name, own in todo.items()], **kinds)).where("rank > after and size <= most")
+        # The bin of ranks in which the words exceed what is left, then the rank within it.
+        bins = rows.groupBy("source", F.floor(F.col("rank") * BINS).alias("bin")).agg(F.sum("size").alias("words"), F.first("left").alias("left"))
+        bins = bins.withColumn("upto", F.sum("words").over(Window.partitionBy("source").orderBy("bin")))
+        exceeds = F.when(F.col("upto") > F.col("left"), F.struct("bin", (F.col("upto") - F.col("words")).alias("below")))
+        found = {r["source"]: r for r in bins.groupBy("source").agg(F.sum("words").alias("words"), F.min(exceeds).alias("edge")).collect()}
+        edges = [(name, r["edge"]["bin"], r["edge"]["below"]) for name, r in found.items() if r["edge"]]
+        edge = same_source(rows, small_table(spark, edges, source=pa.string(), bin=pa.int64(), below=pa.int64())).where(F.floor(F.col("rank") * BINS) == F.col("bin"))
+        edge = edge.groupBy("source", "rank").agg(F.sum("size").alias("words"), F.first("below").alias("below"), F.first("left").alias("left"))
+        upto = F.col("below") + F.sum("words").over(Window.partitionBy("source").orderBy("rank"))
+        first = edge.withColumn("upto", upto).where("upto > left").groupBy("source").agg(F.min(F.struct("rank", "upto", "words")).alias("first"))
+        first = {r["source"]: r["first"] for r in first.collect()} if edges else {}
+        for name, (after, most, left) in list(todo.items()):
+            del todo[name]
+            if name in first:
+                rank, upto, words = first[name]
+                options[name].append((upto - left, [*ranges[name], {"after": after, "last": rank, "most": most}]))
+                left -= upto - words
+                ranges[name].append({"after": after, "last": math.nextafter(rank, -1.0), "most": most})
+                if left > near[name]:
+                    todo[name] = (rank, left, left)
+            elif name in found:
+                left -= found[name]["words"]
+                ranges[name].append({"after": after, "last": 1.0, "most": most})
+            options[name].append((left, list(ranges[name])))
+    return {name: min(own, key=lambda x: x[0])[1] if own else [] for name, own in options.items()}
+
+
 def plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """One row per source: source, source_size, target, copies (whole ones for all) and cut (ranks up to it get one more).
+    """One row per source: source, source_size, target, copies (whole ones for all) and ranges (of ranks that get one more).
 
     The sizes of the sources and the result pass through the driver: a few
     numbers per source, never per document.
     """
-    spark = docs.sparkSession
     size = word_count(F.col("text"))
     slim = docs.select("source", computed(size).alias("size"), "doc_id", "text").select("source", "size", rank(F.col("doc_id"), F.col("text"), F.col("size")).alias("rank"))
     slim = stored(slim.where("size > 0"), "ranks")
-    sizes = {r["source"]: r["size"] for r in docs.select("source").distinct().withColumn("size", F.lit(0)).collect()}
+    sizes = {r["source"]: 0 for r in docs.select("source").distinct().collect()}
     sizes |= {r["source"]: r["size"] for r in slim.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     goal = targets(sizes, weights, share, most)
-    rows = []
-    for name, total in sizes.items():
-        copies = int(goal[name] // total) if total else 0
-        rows.append((name, total, goal[name], copies, goal[name] - copies * total))
-    kind = pa.schema([("source", pa.string()), ("source_size", pa.int64()), ("target", pa.float64()), ("copies", pa.int64()), ("rest", pa.float64())])
-    sources = spark.createDataFrame(pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows), kind)] if rows else [pa.array([], f.type) for f in kind], schema=kind))
-
-    # The bin of ranks in which the words reach the rest, then the rank within it.
-    bins = slim.groupBy("source", F.floor(F.col("rank") * BINS).alias("bin")).agg(F.sum("size").alias("words"))
-    below = F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words")
-    bins = same_source(bins.withColumn("below", below), sources.select("source", "rest")).where("below <= rest and rest < below + words")
-    edge = same_source(slim, bins).where(F.floor(F.col("rank") * BINS) == F.col("bin"))
-    upto = F.col("below") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
-    options = edge.select("source", "rank", F.abs(upto - F.col("rest")).alias("off")).union(
-        bins.select("source", F.col("bin") / BINS, F.col("rest") - F.col("below"))
-    )
-    cuts = options.groupBy("source").agg(F.min_by("rank", F.struct("off", "rank")).alias("cut")).toArrow()
-    done = same_source(sources, spark.createDataFrame(cuts), "left").select("source", "source_size", "target", "copies", F.coalesce("cut", F.lit(-1.0)).alias("cut"))
-    return spark.createDataFrame(done.toArrow())  # of known size, so that a join needs no shuffle of the documents while it is small
+    copies = {name: int(goal[name] // total) if total else 0 for name, total in sizes.items()}
+    ranges = draw(slim, {name: goal[name] - copies[name] * total for name, total in sizes.items()}, {name: NEAR * x for name, x in goal.items()})
+    kind = pa.list_(pa.struct({name: pa.float64() for name in ("after", "last", "most")}.items()))
+    rows = [(name, total, goal[name], copies[name], ranges[name]) for name, total in sizes.items()]
+    return small_table(docs.sparkSession, rows, source=pa.string(), source_size=pa.int64(), target=pa.float64(), copies=pa.int64(), ranges=kind)
 
 
 def same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -106,6 +141,7 @@ def mix_sources(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """
     new = ["size", "source_size", "target", "repeats"]
     rows = docs.drop(*new).withColumn("size", computed(word_count(F.col("text"))))
-    joined = same_source(rows, sources.select("source", "source_size", "target", F.col("copies").alias("__copies"), F.col("cut").alias("__cut")))
-    extra = (rank(F.col("doc_id"), F.col("text"), F.col("size")) <= F.col("__cut")).cast("long")
-    return joined.withColumn("repeats", computed(F.when(F.col("size") > 0, F.col("__copies") + extra).otherwise(0))).drop("__copies", "__cut")
+    joined = same_source(rows, sources.select("source", "source_size", "target", F.col("copies").alias("__copies"), F.col("ranges").alias("__ranges")))
+    joined = joined.withColumn("__rank", computed(rank(F.col("doc_id"), F.col("text"), F.col("size"))))
+    drawn = F.exists("__ranges", lambda own: (F.col("__rank") > own["after"]) & (F.col("__rank") <= own["last"]) & (F.col("size") <= own["most"]))
+    return joined.withColumn("repeats", computed(F.when(F.col("size") > 0, F.col("__copies") + drawn.cast("long")).otherwise(0))).drop("__copies", "__ranges", "__rank")
