@@ -76,15 +76,14 @@ def event_time_window_count(spark: SparkSession, tables_dir: str, size: str = "2
 def _tokens_and_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys`` and word: tokens, and lines holding the word.
 
-    Each line contributes one row per token (weight for tokens) and one row
-    per distinct word (weight for lines), so both totals come from a single
-    aggregate with a map-side partial step and no distinct count.
+    Each line is cut once and contributes one row per token (weight for
+    tokens) and one per distinct word (weight for lines), so both totals come
+    from a single aggregate with a map-side partial step and no distinct count.
     """
-    w = words("text")
-    cols = [F.col(k) for k in keys]
-    tok = lines.select(*cols, F.explode(w).alias("word"), F.lit(1).alias("_t"), F.lit(0).alias("_l"))
-    per_line = lines.select(*cols, F.explode(F.array_distinct(w)).alias("word"), F.lit(0).alias("_t"), F.lit(1).alias("_l"))
-    return tok.unionByName(per_line)
+    cut = lines.select(*keys, words("text").alias("_w"))
+    tokens = F.transform("_w", lambda w: F.struct(w.alias("word"), F.lit(1).alias("_t"), F.lit(0).alias("_l")))
+    holding = F.transform(F.array_distinct("_w"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("_t"), F.lit(1).alias("_l")))
+    return cut.select(*keys, F.inline(F.concat(tokens, holding)))
 
 
 def _day_word_lines(spark: SparkSession, tables_dir: str, period: str, period_col) -> DataFrame:
