@@ -38,6 +38,19 @@ def test_approx_distinct_per_hour_and_feed_within_bounds(spark, sf001):
         assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_heavy_hitters_among_many_rare_words(spark):
+    counts = {"": 5_000, "often": 30_000, "limit": 1_500, "below": 700}
+    total = 300_000
+    rare = F.concat(F.lit("w"), F.col("id"))  # more different words than the sketch tracks
+    rows = spark.range(total - sum(counts.values()), numPartitions=8).select(rare.alias("word"))
+    for word, n in counts.items():
+        rows = rows.union(spark.range(n).select(F.lit(word)))
+    found = {r["word"]: r["estimated_frequency"] for r in sketch_reports.heavy_hitters(rows, 0.005).collect()}
+    assert found.keys() == {"", "often", "limit"}
+    assert all(0 <= n - counts[word] <= 0.0005 * total for word, n in found.items())
+    assert sketch_reports.heavy_hitters(rows.where("word is null"), 0.005).count() == 0
+
+
 def test_gap_quantiles_rank_error(spark, sf001):
     con = duck(sf001)
     sql = read_sql("repeat_gap_summary").split("SELECT word, CAST(count(*)")[0]

@@ -2,16 +2,18 @@
 
 Distinct counts use Spark's HyperLogLog++ aggregate, whose state is a fixed
 number of registers per group whatever the data size; registers are built on
-the map side and merged after the shuffle.
+the map side and merged after the shuffle.  Frequent words come from a sketch
+of fixed size in the same way.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.time import floor_time
-from wordtide.operators.counts import word_counts
 from wordtide.operators.dedup import distinct_deliveries
 from wordtide.operators.tokens import tokenize
 from wordtide.sources import tables
@@ -36,21 +38,22 @@ def approx_distinct_words_per_feed(spark: SparkSession, tables_dir: str, rsd: fl
     return tokens.groupBy("feed_id").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 
 
-def heavy_hitters(counts: DataFrame, total: int, share: float) -> DataFrame:
-    """Words whose count is at least ``share`` of ``total`` tokens."""
-    return counts.where(F.col("frequency") >= F.lit(share * total)).select(
-        "word", F.col("frequency").alias("estimated_frequency")
-    )
+def heavy_hitters(tokens: DataFrame, share: float) -> DataFrame:
+    """Words that make up at least ``share`` of all ``tokens``, with estimated counts, in one pass.
 
+    Spark's frequent-items sketch tracks 50 words for each that could reach
+    ``share``.  That keeps every estimate within a tenth of ``share`` of all
+    tokens, never below the true count, so no frequent word is missed.
+    ``share`` must be at least 0.00005, as a sketch tracks a million words at
+    most.  No tokens give no rows.
+    """
+    possible = math.ceil(1 / share)
+    found = F.expr(f"approx_top_k(word, {2 * possible}, {50 * possible})").alias("found")
+    words = tokens.agg(F.count(F.lit(1)).alias("total"), found).select("total", F.inline("found").alias("word", "estimated_frequency"))
+    return words.where(F.col("estimated_frequency") >= F.lit(share) * F.col("total")).drop("total")
 
-def approx_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
-    """Words making up at least ``share`` of all feed tokens over distinct deliveries.
 
-    Word counts are exact (partial aggregation bounds what each task holds,
-    and the shuffle spills), so the reported estimates carry no error; the
-    token total is one scalar aggregate taken first.
-    """
+def approx_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
+    """Words making up at least ``share`` of all feed tokens over distinct deliveries."""
     lines = distinct_deliveries(tables.line_feed(spark, tables_dir).select("seq", "text"))
-    counts = word_counts(tokenize(lines))
-    total = counts.agg(F.sum("frequency")).first()[0] or 0
-    return heavy_hitters(counts, total, share)
+    return heavy_hitters(tokenize(lines), share)
