@@ -61,3 +61,15 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[2] == "call [PHONE] today"
     assert "9f8e7d" not in clean[3]
     assert clean[4] == texts[4] and clean[5] is None
+
+
+def redacted(spark, *texts):
+    frame = personal_data.find(documents(spark, *texts))
+    return [r[0] for r in frame.orderBy("doc_id").select(personal_data.redact(frame["text"], frame["spans"])).collect()]
+
+
+def test_long_credentials_are_redacted_whole(spark):
+    # Made up for the test.
+    rng = random.Random(3)
+    token = "".join(rng.choice("0123456789abcdefABCDEFxyz") for _ in range(900))
+    assert redacted(spark, f'api token = "{token}" end') == ['api [SECRET]" end']

@@ -39,7 +39,7 @@ STRICT: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 LOOSE = {
     "email": (r"(?i)[\[({] ?at ?[\])}]", r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++ ?[\[({] ?at ?[\])}] ?[a-z0-9-]++(?: ?(?:[\[({] ?dot ?[\])}]|\.) ?[a-z0-9-]++)++"),
     "phone": (r"[0-9][ )./-]{1,2}[0-9]", r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,5}(?![0-9A-Za-z])"),
-    "secret": (r"[:=]", r"(?i)(?<![a-z])(?:api[_-]?key|access[_-]?key|token|secret|password|passwd|pwd)[\"']? {0,2}[:=] {0,2}[\"']?[^\s\"']{6,200}"),
+    "secret": (r"[:=]", r"(?i)(?<![a-z])(?:api[_-]?key|access[_-]?key|token|secret|password|passwd|pwd)[\"']? {0,2}[:=] {0,2}[\"']?[^\s\"']{6,}+"),
 }
 KINDS = ["email", "ip", "card", "phone", "secret"]
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
