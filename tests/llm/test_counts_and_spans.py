@@ -73,3 +73,9 @@ def test_long_credentials_are_redacted_whole(spark):
     rng = random.Random(3)
     token = "".join(rng.choice("0123456789abcdefABCDEFxyz") for _ in range(900))
     assert redacted(spark, f'api token = "{token}" end') == ['api [SECRET]" end']
+
+
+def test_credentials_around_other_personal_data_are_redacted_whole(spark):
+    # Made up for the test.
+    texts = ["the password=abc!9f8e7d6c5b4a@host.example.com end", "my token=9f8e7dxyz/10.0.0.255/c5b4a39281 end", "card 4539 1488 0343 6467 end"]
+    assert redacted(spark, *texts) == ["the [SECRET] end", "my [SECRET] end", "card [CARD] end"]

@@ -151,19 +151,19 @@ def find(docs: DataFrame) -> DataFrame:
     """``docs`` with two arrays of (start, kind, end, value): ``strict`` and ``spans``, all by start and kind.
 
     ``kind`` indexes KINDS; positions count code points, ``end`` exclusive.
-    ``spans`` holds the strict ones and the chosen proposals that touch none
-    of them.  A null text has no spans.  Columns of these names are replaced.
+    ``spans`` holds the strict ones and the chosen proposals, which may overlap
+    them, save those that lie within a strict one.  A null text has no spans.  Columns of these names are replaced.
     """
     trees, least = fitted_trees()
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.withColumn("strict", F.sort_array(strict_spans(text)))
     rows = rows.withColumn("spans", described(text))
     chosen = F.filter("spans", lambda f: margin(f, trees) >= least)
-    free = F.filter(
+    further = F.filter(
         F.transform(chosen, lambda f: f["span"]),
-        lambda s: ~F.exists("strict", lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])),
+        lambda s: ~F.exists("strict", lambda t: (t["start"] <= s["start"]) & (s["end"] <= t["end"])),
     )
-    return rows.withColumn("spans", F.sort_array(F.concat("strict", free)))
+    return rows.withColumn("spans", F.sort_array(F.concat("strict", further)))
 
 
 def listed(spans: Column) -> Column:
