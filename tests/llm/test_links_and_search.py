@@ -47,6 +47,16 @@ def test_passages_of_fifty_words(spark):
     assert rows == {(1, 0, 55, 0, 80), (5, 200, 255, 0, 80)}
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    rng = random.Random(7)
+    fresh = lambda n: " ".join(str(rng.random()) for _ in range(n))
+    passage = fresh(60)
+    part = " ".join(passage.split()[5:45])  # stands alone before the passage
+    texts = [f"{fresh(9)} {passage}", f"{part} {fresh(60)} {passage} {fresh(70)} {passage}"]
+    rows = {tuple(r) for r in repeated_passages.find(documents(spark, *texts)).collect()}
+    assert rows == {(1, 100, 160, 0, 9), (1, 230, 290, 0, 9)}
+
+
 def test_top_scores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD", 60)
     rng = np.random.default_rng(6)

@@ -1,25 +1,24 @@
 """Find passages of 50 words or more that occur in several documents.
 
-For each of a few hash functions, the Cartesian tree over a text's hashed
-five-word shingles splits its long subsequences into compact windows: all
-subsequences of a window have their smallest hash at the same place.  Two
-texts with a common passage therefore pick the same places in it.  At each
-place stands an anchor of 27 words, which lie within the passage on one side
-or the other.  Equal anchors are joined, the words around them are compared
-with those of the first document that has the anchor, and overlapping
-findings become one passage.
+For each of a few hash functions, every window of 50 words picks the five-word
+shingle with the smallest hash.  Two texts with a common passage therefore pick
+the same places in it.  At each place stands an anchor of 27 words, which lie
+within the window on one side or the other.  Equal anchors are joined, the words
+around them are compared with those of the first document that has the anchor,
+and overlapping findings become one passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.llm.arrays import MIX, Words, hash_strings, mix, ngram_hashes, slices, split_words
+from wordtide.llm.arrays import MIX, Words, hash_strings, mix, ngram_hashes, ragged, slices, split_words
 from wordtide.llm.stored import stored
 
 LEAST, SHINGLE, HASHES = 50, 5, 2
@@ -27,48 +26,52 @@ SHINGLES = LEAST - SHINGLE + 1
 ANCHOR = SHINGLES // 2 + SHINGLE - 1  # in one half or the other of the least passage
 AROUND = LEAST - ANCHOR + 1
 FILTER_BITS = 26
+HOT, SALTS = 1000, 64
 
 
-def compact_windows(hashes: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """(first, place, last) of the Cartesian tree's nodes that span ``least`` hashes or more."""
-    waiting = [(0, len(hashes) - 1)]
-    while waiting:
-        first, last = waiting.pop()
-        if last - first + 1 >= least:
-            place = first + int(hashes[first : last + 1].argmin())
-            yield first, place, last
-            waiting += [(first, place - 1), (place + 1, last)]
+def least_places(order: np.ndarray) -> np.ndarray:
+    """For every start, the first place of the smallest of the next SHINGLES hashes."""
+    place, span = np.arange(len(order)), 1
+    while span < SHINGLES:
+        step = min(span, SHINGLES - span)
+        left = order[:-step] <= order[step:]
+        order, place = np.where(left, order[:-step], order[step:]), np.where(left, place[:-step], place[step:])
+        span += step
+    return place
 
 
-def anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word and key of every anchor, and the hashes of all words."""
+@dataclass
+class Places:
+    """Anchors and windows of the least length in a column of texts; ``at`` counts the words of all texts."""
+
+    hashes: np.ndarray  # of each word
+    at: np.ndarray
+    keys: np.ndarray
+    window_at: np.ndarray
+    window_anchor: np.ndarray  # key of an anchor that any text with the window has
+
+
+def find_places(words: Words) -> Places:
     if not len(words.codes):
-        return *(np.empty(0, np.int64) for _ in range(3)), np.empty(0, np.uint64)
+        return Places(np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(4)))
     hashes = hash_strings(words.vocabulary)[words.codes]
-    shingles, keys = ngram_hashes(hashes, SHINGLE), ngram_hashes(hashes, ANCHOR)
+    shingles, keys = ngram_hashes(hashes, SHINGLE), ngram_hashes(hashes, ANCHOR).view(np.int64)
     reach = ANCHOR - SHINGLE  # shingles of an anchor beside its place
-    found = []
-    orders = [mix(shingles + MIX * np.uint64(k)) for k in range(HASHES)]
-    for row in np.flatnonzero(words.counts >= LEAST).tolist():
-        start, end = int(words.starts[row]), int(words.starts[row + 1]) - SHINGLE + 1
-        places = set()
-        for order in orders:
-            for first, place, last in compact_windows(order[start:end], SHINGLES):
-                if last - place >= reach:
-                    places.add(place)
-                if place - first >= reach:
-                    places.add(place - reach)
-        found.append(np.array([[row, place] for place in sorted(places)], np.int64))
-    row, place = np.concatenate(found or [np.empty((0, 2), np.int64)]).T
-    key = keys[words.starts[row] + place]
-    # A text that says the same over and over has one anchor for it, the first.
-    once = np.sort(np.unique(mix(key) + row.astype(np.uint64) * MIX, return_index=True)[1])
-    return row[once], place[once], key[once].view(np.int64), hashes
-
-
-def surroundings(words: Words, hashes: np.ndarray, row: np.ndarray, place: np.ndarray) -> np.ndarray:
+    windows = ragged(words.starts[:-1], np.maximum(words.counts - LEAST + 1, 0))
+    chosen, own = np.zeros(len(hashes), bool), None
+    for k in range(HASHES):
+        place = least_places(mix(shingles + MIX * np.uint64(k)))[windows]
+        ahead, behind = place - windows < SHINGLES - reach, place - windows >= reach
+        chosen[place[ahead]] = True
+        chosen[place[behind] - reach] = True
+        own = np.where(ahead, place, place - reach) if own is None else own
+    at = np.flatnonzero(chosen)
+    return Places(hashes, at, keys[at], windows, keys[own])
+
+
+def surroundings(words: Words, hashes: np.ndarray, row: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     """One byte for each word of the anchors and around them; 0 outside the text."""
-    at = words.starts[row, None] + place[:, None] + np.arange(-AROUND, ANCHOR + AROUND)
+    at = anchor[:, None] + np.arange(-AROUND, ANCHOR + AROUND)
     inside = (at >= words.starts[row, None]) & (at < words.starts[row + 1, None])
     letters = (hashes % np.uint64(255)).astype(np.uint8) + np.uint8(1)
     return np.where(inside, letters[np.clip(at, 0, len(letters) - 1)], np.uint8(0))
@@ -91,27 +94,48 @@ def common_span(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.n
     return first, np.where(good.any(axis=1), last + SHINGLE, first)
 
 
+def look_up(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``rows`` joined by key with ``known``, which has each key once and its ``count`` of rows.
+
+    Keys with over a thousandth of all rows are dealt to many tasks.
+    """
+    total = known.agg(F.sum("count")).first()[0] or 0
+    hot = F.broadcast(known.where(F.col("count") * HOT > total).select("key", F.lit(True).alias("hot")))
+    salt = F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)).cast("int")).otherwise(0)
+    salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    rows = rows.join(hot, "key", "left").withColumn("salt", salt).drop("hot")
+    return rows.join(known.join(hot, "key", "left").withColumn("salt", F.explode(salts)).drop("hot"), ["key", "salt"]).drop("salt")
+
+
+def shared_keys(places: DataFrame) -> DataFrame:
+    """Keys that several documents have, with the first place and the number of places."""
+    found = places.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count"))
+    return found.where("first.doc_id < last").select("key", "first", "count")
+
+
 def find(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per passage: doc_id, start, end (words, exclusive), other_id and other_start.
 
-    Each passage is paired with the same one in the lowest doc_id that has its
-    anchor, so a group of many copies gives one row per copy, not per pair.
-    Letter case of A-Z is ignored; words may be replaced as far as five-word
-    shingles stay ``percent`` similar.  Rows without doc_id or with under 50
-    words have no passages; repeated rows of one doc_id count once, and so does what a
-    text repeats word by word.
+    Each passage is paired with the same one in the lowest doc_id that has its anchor,
+    so a group of many copies gives one row per copy, not per pair; a document
+    with several copies has a row for each.  Letter case of A-Z is ignored;
+    words may be replaced as far as five-word shingles stay ``percent``
+    similar.  Rows without doc_id or with under 50 words have no passages;
+    repeated rows of one doc_id count once.
     """
     rows = docs.select("doc_id", "text").where("doc_id is not null")
     kind = dict(rows.dtypes)["doc_id"]
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, place, key, _ = anchors(split_words(batch["text"], lower=True))
-            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), batch["doc_id"].take(pa.array(row)), pa.array(place, pa.int32())], names=["key", "doc_id", "start"])
+            words = split_words(batch["text"], lower=True)
+            places = find_places(words)
+            row = np.searchsorted(words.starts, places.at, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(places.keys), batch["doc_id"].take(pa.array(row)), pa.array(places.at - words.starts[row], pa.int32())], names=["key", "doc_id", "start"]
+            )
 
-    places = rows.mapInArrow(keyed, f"key long, doc_id {kind}, start int")
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    shared = stored(places.groupBy("key").agg(first, F.max("doc_id").alias("last")).where("first.doc_id < last").select("key", "first"), "shared-anchors")
+    shared = stored(shared_keys(rows.mapInArrow(keyed, f"key long, doc_id {kind}, start int")), "shared-anchors")
 
     # A bitmap of fixed size (8 MB) keeps most other anchors out of the shuffle.
     slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
@@ -120,23 +144,23 @@ def find(docs: DataFrame, percent: int = 80) -> DataFrame:
     bitmap[bits["at"].to_numpy()] = bits["bits"].to_numpy()
     sent = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    def surrounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shared anchors with the words around them."""
         for batch in slices(batches):
             words = split_words(batch["text"], lower=True)
-            row, place, key, hashes = anchors(words)
-            spot = key & ((1 << FILTER_BITS) - 1)
-            wanted = (sent.value[spot >> 6] >> (spot & 63)) & 1 > 0
-            row, place, key = row[wanted], place[wanted], key[wanted]
-            around = [x.tobytes() for x in surroundings(words, hashes, row, place)] if len(row) else []
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key, pa.int64()), batch["doc_id"].take(pa.array(row)), pa.array(place, pa.int32()), pa.array(around, pa.binary())], names=["key", "doc_id", "start", "around"]
-            )
-
-    found = stored(rows.mapInArrow(surrounded, f"key long, doc_id {kind}, start int, around binary").join(shared, "key"), "anchors")
-    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))
-    firsts = found.where(is_first).groupBy("key").agg(F.min("around").alias("other"))
-    pairs = found.where("doc_id != first.doc_id").join(firsts, "key")
-    pairs = pairs.select("doc_id", "start", "around", F.col("first.doc_id").alias("other_id"), (F.col("start") - F.col("first.start")).alias("shift"), "other")
+            places = find_places(words)
+            wanted = (sent.value[(places.keys & ((1 << FILTER_BITS) - 1)) >> 6] >> (places.keys & 63)) & 1 > 0
+            at = places.at[wanted]
+            row = np.searchsorted(words.starts, at, side="right") - 1
+            around = [x.tobytes() for x in surroundings(words, places.hashes, row, at)] if len(at) else []
+            yield pa.RecordBatch.from_arrays([pa.array(places.keys[wanted]), batch["doc_id"].take(pa.array(row)), pa.array(at - words.starts[row], pa.int32()), pa.array(around, pa.binary())], names=["key", "doc_id", "start", "around"])
+
+    found = stored(rows.mapInArrow(followed, f"key long, doc_id {kind}, start int, around binary"), "anchors")
+    shift = (F.col("start") - F.col("first.start")).alias("shift")
+    anchors = found
+    firsts = anchors.join(shared.select("key", "first.*", "first", "count"), ["key", "doc_id", "start"])
+    firsts = stored(firsts.groupBy("key").agg(F.min("around").alias("other"), F.min("first").alias("first"), F.min("count").alias("count")), "first-anchors")
+    pairs = look_up(anchors, firsts).where("doc_id != first.doc_id").select("doc_id", "start", "around", F.col("first.doc_id").alias("other_id"), shift, "other")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
