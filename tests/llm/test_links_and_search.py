@@ -57,6 +57,17 @@ def test_every_copy_of_a_passage_is_found(spark):
     assert rows == {(1, 100, 160, 0, 9), (1, 230, 290, 0, 9)}
 
 
+def test_passages_longer_than_what_the_first_document_has(spark):
+    rng = random.Random(8)
+    fresh = lambda n: " ".join(str(rng.random()) for _ in range(n))
+    texts, expected = [], set()
+    for i in range(0, 90, 3):
+        line, more = fresh(40), fresh(15)
+        texts += [f"{fresh(30)} {line} {fresh(30)}", f"{fresh(20)} {line} {more} {fresh(30)}", f"{line} {more} {fresh(30)}"]
+        expected.add((i + 2, 0, 55, i + 1, 20))
+    assert {tuple(r) for r in repeated_passages.find(documents(spark, *texts)).collect()} == expected
+
+
 def test_top_scores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD", 60)
     rng = np.random.default_rng(6)

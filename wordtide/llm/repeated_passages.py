@@ -3,9 +3,15 @@
 For each of a few hash functions, every window of 50 words picks the five-word
 shingle with the smallest hash.  Two texts with a common passage therefore pick
 the same places in it.  At each place stands an anchor of 27 words, which lie
-within the window on one side or the other.  Equal anchors are joined, the words
-around them are compared with those of the first document that has the anchor,
-and overlapping findings become one passage.
+within the window on one side or the other.  Anchors that several documents
+have are followed up in two ways:
+
+1. Windows with such an anchor are grouped by the hash of all their 50 words.
+   This finds every passage that is the same word by word.
+2. The words around each anchor are compared with those of the first document
+   that has it.  This finds passages in which words were replaced.
+
+Overlapping findings become one passage.
 """
 
 from __future__ import annotations
@@ -116,7 +122,7 @@ def shared_keys(places: DataFrame) -> DataFrame:
 def find(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per passage: doc_id, start, end (words, exclusive), other_id and other_start.
 
-    Each passage is paired with the same one in the lowest doc_id that has its anchor,
+    Each passage is paired with the same one in the lowest doc_id that has it,
     so a group of many copies gives one row per copy, not per pair; a document
     with several copies has a row for each.  Letter case of A-Z is ignored;
     words may be replaced as far as five-word shingles stay ``percent``
@@ -145,19 +151,26 @@ def find(docs: DataFrame, percent: int = 80) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Shared anchors with the words around them."""
+        """Anchors with the words around them, and windows without."""
         for batch in slices(batches):
             words = split_words(batch["text"], lower=True)
             places = find_places(words)
-            wanted = (sent.value[(places.keys & ((1 << FILTER_BITS) - 1)) >> 6] >> (places.keys & 63)) & 1 > 0
-            at = places.at[wanted]
-            row = np.searchsorted(words.starts, at, side="right") - 1
-            around = [x.tobytes() for x in surroundings(words, places.hashes, row, at)] if len(at) else []
-            yield pa.RecordBatch.from_arrays([pa.array(places.keys[wanted]), batch["doc_id"].take(pa.array(row)), pa.array(at - words.starts[row], pa.int32()), pa.array(around, pa.binary())], names=["key", "doc_id", "start", "around"])
-
-    found = stored(rows.mapInArrow(followed, f"key long, doc_id {kind}, start int, around binary"), "anchors")
+            wanted, wanted_windows = ((sent.value[(k & ((1 << FILTER_BITS) - 1)) >> 6] >> (k & 63)) & 1 > 0 for k in (places.keys, places.window_anchor))
+            anchors, windows = places.at[wanted], places.window_at[wanted_windows]
+            if len(anchors):
+                whole = ngram_hashes(places.hashes, LEAST).view(np.int64)[windows]
+                for at, key in ((anchors, places.keys[wanted]), (windows, whole)):
+                    row = np.searchsorted(words.starts, at, side="right") - 1
+                    around = pa.array([x.tobytes() for x in surroundings(words, places.hashes, row, at)], pa.binary()) if at is anchors else pa.nulls(len(at), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(key), batch["doc_id"].take(pa.array(row)), pa.array(at - words.starts[row], pa.int32()), around], names=["key", "doc_id", "start", "around"])
+
+    found = stored(rows.mapInArrow(followed, f"key long, doc_id {kind}, start int, around binary"), "anchors-and-windows")
     shift = (F.col("start") - F.col("first.start")).alias("shift")
-    anchors = found
+    windows = found.where("around is null").select("key", "doc_id", "start")
+    same = look_up(windows, stored(shared_keys(windows), "shared-windows")).where("doc_id != first.doc_id")
+    same = same.select("doc_id", F.col("first.doc_id").alias("other_id"), shift, F.col("start").cast("long").alias("start"), (F.col("start") + LEAST).cast("long").alias("end"))
+
+    anchors = found.where("around is not null")
     firsts = anchors.join(shared.select("key", "first.*", "first", "count"), ["key", "doc_id", "start"])
     firsts = stored(firsts.groupBy("key").agg(F.min("around").alias("other"), F.min("first").alias("first"), F.min("count").alias("count")), "first-anchors")
     pairs = look_up(anchors, firsts).where("doc_id != first.doc_id").select("doc_id", "start", "around", F.col("first.doc_id").alias("other_id"), shift, "other")
@@ -172,7 +185,7 @@ def find(docs: DataFrame, percent: int = 80) -> DataFrame:
                 yield out.filter(pa.array(end > first))
 
     names = ["doc_id", "other_id", "shift", "start", "end"]
-    spans = pairs.mapInArrow(compared, f"doc_id {kind}, other_id {kind}, shift int, start long, end long").distinct()
+    spans = pairs.mapInArrow(compared, f"doc_id {kind}, other_id {kind}, shift int, start long, end long").distinct().union(same)
     own = Window.partitionBy("doc_id", "other_id", "shift").orderBy("start", "end")
     reached = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1)).withColumn("passage", F.sum("opens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
