@@ -47,6 +47,16 @@ def test_classifier_on_held_out_documents(spark):
     assert all((r["score"] > 0.5) == (r["doc_id"] % 2 == 0) for r in rows if 120 <= r["doc_id"] < 200)
 
 
+def test_text_after_elements_without_an_end_tag():
+    texts = lambda page: [text for text, _ in main_text.leaf_blocks(page)]
+    for tag in ('<svg viewBox="0 0 1 1"/>', "<math/>", "<select><option>", "<object data=x>", "<canvas>"):
+        assert texts(f"<p>One.</p>{tag}<p>Two.</p>") == ["One.", "Two."]
+        name = tag[1:].split()[0].strip("/>").split(">")[0]
+        assert texts(f"<p>One.</p>{tag}<p>Two.</p><{name}>no</{name}><p>Three.</p>") == ["One.", "Two.", "Three."]
+    assert texts("<p>One.</p><svg><svg>no</svg>no</svg><p>Two.</p>") == ["One.", "Two."]
+    assert texts("<p>One.</p><script>if (a) b = '<p>Two.</p>'") == ["One."]
+
+
 def test_page_blocks_on_unseen_pages(spark):
     field = main_text.trained_field()
     right = [(text.startswith(main_text.MARK)) == bool(label) for page in main_text.training_pages(60, seed=8) for blocks in [main_text.leaf_blocks(page)] for (text, _), label in zip(blocks, field.decode([f for _, f in blocks]))]

@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 
 from wordtide.llm.arrays import slices
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""", re.S)
+ATTRIBUTES = r"""((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)"""
+TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*){ATTRIBUTES}", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACE = re.compile(r"\s+")
-# Elements without text for readers; all up to their end tag is skipped.
-SKIPPED = {"script", "style", "noscript", "template", "iframe", "svg", "textarea", "select", "title", "object", "canvas", "math"}
+# Elements without text for readers; all up to their end tag is skipped.  Without an end
+# tag, those of raw text run to the end of the page, and of others only the tag is skipped.
+SKIPPED = {"noscript", "template", "svg", "select", "object", "canvas", "math"}
+RAW = {"script", "style", "iframe", "textarea", "title"}
 VOID = {"br", "img", "input", "meta", "link", "hr", "wbr", "source", "area", "base", "col", "embed", "param", "track"}
 BLOCKS = set(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -34,10 +37,24 @@ BLOCKS = set(
 MARK = "\ue000"  # opens the article's blocks in training pages
 
 
+def element_ends(page: str, name: str) -> dict[int, int]:
+    """Where each element of this name ends, by the end of its start tag; those without an end tag are left out."""
+    ends, waiting = {}, []
+    for tag in re.compile(rf"<(/?){name}(?=[\s/>]){ATTRIBUTES}", re.I | re.S).finditer(page):
+        if not tag[1]:
+            if name in {"svg", "math"} and tag[2].endswith("/"):
+                ends[tag.end()] = tag.end()
+            else:
+                waiting.append(tag.end())
+        elif waiting:
+            ends[waiting.pop()] = tag.end()
+    return ends
+
+
 def leaf_blocks(page: str) -> list[tuple[str, list[str]]]:
     """Text and features of every leaf block, in page order."""
     found, stack, text, linked, at, size = [], [], [], 0, 0, len(page)
-    link_depth = 0
+    link_depth, ends = 0, {}
 
     def close_block() -> None:
         nonlocal linked
@@ -63,9 +80,13 @@ def leaf_blocks(page: str) -> list[tuple[str, list[str]]]:
             text.append(" ")
         elif name == "a":
             link_depth = max(0, link_depth + (-1 if closing else 1))
-        elif name in SKIPPED and not closing:
+        elif name in RAW and not closing:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else size
+        elif name in SKIPPED and not closing:
+            if name not in ends:
+                ends[name] = element_ends(page, name)
+            at = ends[name].get(at, at)
         elif name in BLOCKS:
             close_block()
             if closing:
