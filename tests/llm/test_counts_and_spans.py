@@ -32,6 +32,13 @@ def test_prose_is_kept_and_symbols_are_not(spark):
     assert rows == {0: True, 1: False}
 
 
+def test_long_text_without_common_words_is_not_kept(spark):
+    rng = random.Random(6)
+    listed = " ".join("".join(rng.choice("aeinorstl") for _ in range(6)) for _ in range(200))
+    row = quality_rules.judge(documents(spark, listed)).first()
+    assert not row["kept"] and not row["base_failed"] and row["class_distance"] < quality_rules.MOST_CLASS_DISTANCE
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = documents(spark, "a").selectExpr("*", "1 as kept", "2 as spans", "3 as n_words")
     assert quality_rules.judge(docs).count() == 1

@@ -9,6 +9,7 @@ repeated lines and words.  All of it is built-in column functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 from operator import add
@@ -36,7 +37,17 @@ WORDS = {
     "fr": {"de": 4.6, "la": 2.7, "le": 2.1, "et": 2.0, "les": 1.7, "des": 1.6, "en": 1.3, "un": 1.1, "du": 1.0, "une": 0.9},
 }
 MOST_CLASS_DISTANCE, LEAST_CHARS = 0.30, 200
-MOST_WORD_DISTANCE, LEAST_WORDS = 0.40, 100
+LEAST_WORDS = 100
+
+
+def bare_distance(own: dict[str, float]) -> float:
+    """Distance from a language's common words of a text that has none of them."""
+    rest = 1 - sum(own.values()) / 100
+    return math.sqrt((1 - rest + math.log2(2 / (1 + rest)) + rest * math.log2(2 * rest / (1 + rest))) / 2)
+
+
+# A text with more common words than the reference has may be further from it than one with fewer.
+MOST_WORD_DISTANCE, MOST_IF_FEWER = 0.40, {lang: 0.9 * bare_distance(own) for lang, own in WORDS.items()}
 
 
 def distance(shares: list[Column], reference: list[Column | float]) -> Column:
@@ -135,7 +146,9 @@ def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
     odd_letters = (F.length("text") >= LEAST_CHARS) & (F.col("class_distance") > MOST_CLASS_DISTANCE)
     known = F.coalesce(F.col("__named").isin(list(WORDS)), F.lit(True))
-    odd_words = known & (F.col("n_words") >= LEAST_WORDS) & (F.col("word_distance") > MOST_WORD_DISTANCE)
+    share, reference = (reduce(add, (F.col(f"__{name}{i}") for i in range(10))) for name in ("share", "reference"))
+    most = F.when(share < reference, F.create_map(*(F.lit(x) for pair in MOST_IF_FEWER.items() for x in pair))[F.col("__lang")]).otherwise(MOST_WORD_DISTANCE)
+    odd_words = known & (F.col("n_words") >= LEAST_WORDS) & (F.col("word_distance") > most)
     rows = rows.withColumn("base_failed", failed)
     rows = rows.withColumn("kept", computed(~(failed | F.coalesce(odd_letters, F.lit(False)) | odd_words)))
     return rows.select(*keep, *new)
