@@ -35,14 +35,14 @@ class Words:
         return np.repeat(np.arange(len(self.starts) - 1), self.counts)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each piece holds about 16 MB of ``column`` or one row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows so that each piece holds about ``most`` bytes of ``column`` or one row."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64)
         at = 0
         while at < len(batch):
             done = size[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(size, done + SLICE_BYTES, side="right")))
+            end = max(at + 1, int(np.searchsorted(size, done + most, side="right")))
             yield batch.slice(at, end - at)
             at = end
 

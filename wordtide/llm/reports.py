@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm import jaccard_join, language_model, main_text, packing, quality_model, repeated_passages, vector_search
+from wordtide.llm import jaccard_join, language_model, main_text, packing, quality_model, repeated_passages, simhash, vector_search
 from wordtide.llm import personal_data as pii
 from wordtide.llm import quality_rules as rules
 from wordtide.llm import source_mix as mixing
@@ -85,3 +85,8 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document has in common with another."""
     return repeated_passages.find(documents(spark, tables_dir))
+
+
+def near_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of like fingerprints it belongs to."""
+    return simhash.link_documents(documents(spark, tables_dir))
