@@ -8,7 +8,7 @@ needs all rows of one word in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.plans.store_reports import store_word_count
@@ -65,3 +65,29 @@ def sink_store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     """Words where the result table's latest count disagrees with a fresh count of the store."""
     stored = sink_latest_per_word(spark, tables_dir)
     return reconcile(stored, store_word_count(spark, tables_dir))
+
+
+def count_history(sink: DataFrame) -> DataFrame:
+    """Periods of constant count: word, valid_from, valid_to (null for the last) and frequency.
+
+    Rows without a time are left out; of rows written at the same time the one
+    with the largest id counts.  One sort per word serves all steps.  A word
+    has one row per count run, so its rows grow with the runs, not with the text.
+    """
+    by_time = Window.partitionBy("word").orderBy("create_time", "id")
+    rows = sink.where("create_time is not null").select("word", "create_time", "id", "frequency")
+    rows = rows.withColumn("next", F.lead("create_time").over(by_time)).where("next is null or next > create_time")
+    rows = rows.withColumn("before", F.struct(F.lag("frequency").over(by_time).alias("f"), F.lag("id").over(by_time).alias("id")))
+    rows = rows.where("before.id is null or not (before.f <=> frequency)")
+    return rows.select("word", F.col("create_time").alias("valid_from"), F.lead("create_time").over(by_time).alias("valid_to"), "frequency")
+
+
+def counts_as_of(history: DataFrame, time: Column) -> DataFrame:
+    """word and frequency as last written up to ``time``; words first written later have no row."""
+    valid = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
+    return history.where(valid).select("word", "frequency")
+
+
+def sink_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each word's count in the result table changed over time."""
+    return count_history(tables.count_sink(spark, tables_dir))

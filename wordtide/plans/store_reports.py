@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.counts import word_counts
+from wordtide.operators.search_index import read_index, write_index
 from wordtide.operators.tokens import adjacent_pairs, tokenize
 from wordtide.plans.feed_counts import case_fold_collisions
+from wordtide.session import run_dir
 from wordtide.sources import tables
 
 # The SQL the token view answers: one row per token, not aggregated.
@@ -73,3 +75,10 @@ def store_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where(F.col("copies") >= 2)
     )
+
+
+def stored_line_search_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Index the stored lines by word and return the index as read back; search it with ``search_index.best_lines``."""
+    path = output or f"{run_dir(spark, 'stored_line_search_index')}/index"
+    write_index(tables.line_store(spark, tables_dir).select("id", "text"), path)
+    return read_index(spark, path)
