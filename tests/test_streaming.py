@@ -80,6 +80,43 @@ def test_repeat_gaps_do_not_depend_on_batches(spark, tmp_path, cuts):
     assert read_text_batches(spark, str(tmp_path / "work" / "text")).count() == 6
 
 
+# Line 2 comes again 8 hours late and line 1 after that.
+LATE_COPIES = [
+    (1, 1, 0, None, "a b a"),
+    (2, 2, 1_000, None, "a simple"),
+    (9, 2, 1_000, None, "simple"),
+    (3, 1, 480 * MINUTE, None, "c"),
+    (2, 2, 1_000, None, "a simple"),
+    (4, 1, 481 * MINUTE, None, "c"),
+    (1, 1, 0, None, "a b a"),
+]
+
+
+@pytest.mark.parametrize("cuts", [[], [4], [1, 2, 3, 4, 5, 6]])
+def test_late_copies_count_in_their_window(spark, tmp_path, cuts):
+    got = stepwise(spark, stream_jobs.feed_windowed_word_count, LATE_COPIES, cuts, tmp_path)
+    counts = {(round((start - BASE.replace(tzinfo=start.tzinfo)).total_seconds()), word, n) for start, _, word, n, _ in got}
+    assert counts == {(0, "a", 6), (0, "b", 2), (0, "simple", 2), (28_800, "c", 1), (28_860, "c", 1)} and len(got) == 5
+    lines = [r["line"] for r in read_text_batches(spark, str(tmp_path / "work" / "text")).collect()]
+    assert {line for *_, line in got} <= set(lines)  # earlier counts of a window may be there too
+    assert len(lines) == len(set(lines)) + lines.count("word count print>(c,1)") - 1
+
+
+def test_late_copies_count_by_feed(spark, tmp_path):
+    got = stepwise(spark, stream_jobs.per_feed_windowed_word_count, LATE_COPIES, [4, 6], tmp_path)
+    assert [(feed, word, n) for feed, *_, word, n in got] == [(1, "a", 4), (1, "b", 2), (1, "c", 1), (1, "c", 1), (2, "a", 2), (2, "simple", 2)]
+
+
+def test_hourly_words_from_a_small_sketch(spark, tmp_path):
+    """With far more words than the sketch tracks, estimates stay within the stated error."""
+    rare = [" ".join(f"r{i}-{j}" for j in range(400)) for i in range(40)]
+    lines = [(i, 1, i * 1000, None, text + " top" * 40 + " next" * 20) for i, text in enumerate(rare)]
+    land(spark, str(tmp_path / "line_feed.parquet"), lines + lines[:5])
+    total = 40 * 460
+    got = {r["word"]: r["estimated_frequency"] for r in stream_jobs.approx_hourly_top_words(spark, str(tmp_path), k=2, error=0.01).collect()}
+    assert abs(got["top"] - 1600) <= 0.01 * total and abs(got["next"] - 800) <= 0.01 * total
+
+
 def test_repeat_gaps_within_a_feed(spark, tmp_path):
     got = stepwise(spark, stream_jobs.per_feed_repeat_intervals, REPEATS, [3], tmp_path)
     assert got == [(1, 1, 2, "a", 0), (1, 3, 0, "b", 9), (1, 4, 0, "a", 840), (1, 5, 1, "a", 1560), (2, 2, 0, "a", 0)]

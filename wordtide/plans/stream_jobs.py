@@ -17,6 +17,7 @@ still on time.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from wordtide.streaming.in_order import InOrder
 from wordtide.streaming.repeats import repeat_step
 from wordtide.streaming.runner import run_to_end
 from wordtide.streaming.sources import closing_stream, table_stream, with_weight, write_closing_row
-from wordtide.streaming.windows import print_line, windowed_array_counts, windowed_stream_counts
+from wordtide.streaming.windows import print_line, summed_windows, window_additions_step, windowed_array_counts, windowed_stream_counts
 
 ARRIVAL_WINDOW = "3 seconds"
 EVENT_WINDOW = "2 seconds"
@@ -108,24 +109,30 @@ def windowed_feed_counts(
 ) -> DataFrame:
     """Arrival-window word counts of the feed at ``feed_path``, flushed at end of input.
 
+    Every delivered line counts in its window, however late it is read.  With
+    ``deduplicate``, copies that come within ``delay`` count once, and lines
+    later than that are left out.
     ``work_dir`` holds the checkpoint; running again with the same folder
     resumes where the last run stopped.  With ``flush`` false the run stops
     without closing the open windows, so a later run can continue them.
-    ``files_per_batch`` bounds a micro-batch, and so the windows open at once,
-    when the files lie in order of arrival.
+    ``files_per_batch`` bounds a micro-batch.
     """
     run = _Run(spark, job, output, work_dir)
+    schema = ", ".join([f"{k} bigint" for k in keys] + [WINDOW_COUNT_SCHEMA])
+    if not deduplicate:
+        count = window_additions_step(run.table, run.text if text_lines else None, size, keys)
+        step = lambda lines, batch_id, last=False: count(exclude_line(lines, excluded), batch_id, last)
+        _start_in_order(run, feed_path, step, files_per_batch, flush)
+        return summed_windows(read_batches(spark, run.table, schema), keys)
     data, control = _feed_lines(spark, run, feed_path, files_per_batch)
     cols = [*keys, "seq", "arrived_at", "text", "weight"]
     lines = exclude_line(data, excluded).select(*cols).unionByName(control.select(*cols))
-    if deduplicate:
-        lines = lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
-    counts = windowed_stream_counts(lines, "arrived_at", size, delay, keys=keys, watermarked=deduplicate)
+    lines = lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
+    counts = windowed_stream_counts(lines, "arrived_at", size, delay, keys=keys, watermarked=True)
     if text_lines:
         counts = counts.withColumn("line", print_line())
-    writer = batch_writer(run.table, run.text if text_lines else None)
-    run_to_end(run.start(counts, writer), _feed_closing(run) if flush else None)
-    return read_batches(spark, run.table, ", ".join([f"{k} bigint" for k in keys] + [WINDOW_COUNT_SCHEMA]))
+    run_to_end(run.start(counts, batch_writer(run.table, run.text if text_lines else None)), _feed_closing(run) if flush else None)
+    return read_batches(spark, run.table, schema)
 
 
 def feed_windowed_word_count(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
@@ -266,29 +273,32 @@ def approx_hourly_top_words(
     spark: SparkSession,
     tables_dir: str,
     k: int = 10,
+    error: float = 0.001,
     delay: str = ARRIVAL_DELAY,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The ``k`` most frequent words of each arrival hour, ranked as each hour closes.
 
-    Hour counts are exact and kept as state only while the hour is open; when
-    the watermark closes an hour, all its counts leave the aggregate in the
-    same micro-batch and are ranked there, so memory is bounded by the open
-    hours' vocabularies.
+    An open hour's state is one frequent-items sketch of fixed size, so memory
+    does not grow with the hour's lines or vocabulary.  Estimates are within
+    ``error`` of the hour's tokens; they are exact while the hour has fewer
+    distinct words than the sketch tracks.
     """
     run = _Run(spark, "approx_hourly_top_words")
     data, control = _feed_lines(spark, run, table_path(tables_dir, "line_feed"), files_per_batch)
-    cols = ["seq", "arrived_at", "text", "weight"]
+    cols = ["seq", "arrived_at", "text"]
     lines = data.select(*cols).unionByName(control.select(*cols))
     lines = lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
-    counts = windowed_stream_counts(lines, "arrived_at", "1 hour", delay, watermarked=True)
+    # The sketch's error is at most 3.5 tokens in as many as it tracks; half of ``error`` leaves room on both sides.
+    tracked = math.ceil(7 / error)
+    found = F.expr(f"approx_top_k(word, {min(100 * k, tracked)}, {tracked})").alias("found")
+    hours = tokenize(lines, keep=["arrived_at"]).groupBy(F.window("arrived_at", "1 hour").alias("hour")).agg(found)
 
     def rank(batch: DataFrame) -> DataFrame:
-        hourly = batch.select(F.col("window_start").alias("hour_start"), "word", "frequency")
-        ranked = top_words_per_group(hourly, ["hour_start"], k)
-        return ranked.select("hour_start", "rank", "word", F.col("frequency").alias("estimated_frequency"))
+        words = batch.select(F.col("hour.start").alias("hour_start"), F.inline("found").alias("word", "estimated_frequency"))
+        return top_words_per_group(words, ["hour_start"], k, frequency="estimated_frequency")
 
-    run_to_end(run.start(counts, batch_writer(run.table, transform=rank)), _feed_closing(run))
+    run_to_end(run.start(hours, batch_writer(run.table, transform=rank)), _feed_closing(run))
     return read_batches(
         spark, run.table, "hour_start timestamp, rank int, word string, estimated_frequency bigint"
     )

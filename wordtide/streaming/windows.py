@@ -6,17 +6,22 @@ per window and word, and groups that sum to 0 are dropped after the
 aggregate.  The closing row therefore moves the watermark without adding a
 count, and because it is only removed above the aggregate, no filter can be
 pushed beneath the watermark and hide it.
+
+A watermark drops what comes after its window closed.  Where every line must
+count, however late, :func:`window_additions_step` writes the counts of each
+batch as additions to their windows instead, and readers sum them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.counts import windowed_word_counts
 from wordtide.operators.tokens import explode_lines, tokenize
+from wordtide.sinks.batches import BATCH_COL, read_updates, write_batch
 
 
 def windowed_stream_counts(
@@ -47,3 +52,37 @@ def windowed_array_counts(reads: DataFrame, time_col: str, size: str, delay: str
 def print_line(prefix: str = "word count print>") -> F.Column:
     """``prefix(word,frequency)`` with nothing added between the parts."""
     return F.concat(F.lit(prefix + "("), F.col("word"), F.lit(","), F.col("frequency").cast("string"), F.lit(")"))
+
+
+def summed_windows(additions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per window, ``keys`` and word of ``additions``, with all that was added to it."""
+    return additions.groupBy(*keys, "window_start", "window_end", "word").agg(F.sum("frequency").alias("frequency"))
+
+
+def window_additions_step(table: str, text: str | None, size: str, keys: Sequence[str] = ()) -> Callable[..., None]:
+    """A step that writes what each batch of lines adds to the word counts of its arrival windows to ``table``.
+
+    With ``text``, it also writes a printed line for each count as it then
+    stands.  A window that late lines add to is printed once more with its new
+    counts.  For that, only counts as old as the latest lines are read again.
+    """
+
+    def step(lines: DataFrame, batch_id: int, last: bool = False) -> None:
+        added = windowed_word_counts(tokenize(lines, keep=[*keys, "arrived_at"]), "arrived_at", size, keys=keys)
+        if text is None:
+            write_batch(added, table, batch_id)
+            return
+        added = added.persist()
+        try:
+            counts, before = added, read_updates(lines.sparkSession, table)
+            oldest = added.agg(F.min("window_start")).first()[0]
+            if before is not None and oldest is not None:
+                before = before.where((F.col("window_start") >= F.lit(oldest)) & (F.col(BATCH_COL) < batch_id)).select(added.columns)
+                revised = before.join(added, [*keys, "window_start", "word"], "left_semi")
+                counts = summed_windows(added.unionByName(revised), keys)
+            write_batch(counts.select(print_line().alias("line")), text, batch_id, text=True)
+            write_batch(added, table, batch_id)
+        finally:
+            added.unpersist()
+
+    return step
