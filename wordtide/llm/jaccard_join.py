@@ -30,6 +30,7 @@ HASHES, BAND, LAYOUTS = 64, 4, 4
 BLOCK = 256
 BITMAP = 4096
 FILTER_BITS = 26
+FIRST_BANDS = 4
 STEP = 1 << 14
 
 
@@ -201,14 +202,34 @@ def link_blocks(blocks: DataFrame, percent: int) -> DataFrame:
     return blocks.repartition(tasks, "block").groupBy("block").applyInArrow(linked, "a long, b long")
 
 
+def shared_bands(keyed: DataFrame) -> DataFrame:
+    """Links (a, b) from every node of ``keyed`` (node, band) to the smallest one with the same band."""
+    centers = keyed.groupBy("band").agg(F.min("node").alias("center"), F.max("node").alias("last")).where("center < last")
+    return keyed.join(centers, "band").where("node != center").select(F.col("node").alias("a"), F.col("center").alias("b"))
+
+
+def suggested_groups(found: DataFrame) -> DataFrame:
+    """digest and group for every digest that a chain of shared bands connects with another.
+
+    The first few bands connect most near copies.  The others then see each
+    group found so far as one node, so a large group takes a few links for each
+    of its documents, not one for each of their bands.
+    """
+    rows = found.where("digest is not null").select(F.col("digest").alias("node"), "bands")
+    first = stored(components(shared_bands(rows.select("node", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band")))), "groups")
+    rest = rows.join(first, "node", "left").select(F.coalesce("label", "node").alias("node"), F.explode(F.slice("bands", FIRST_BANDS + 1, LAYOUTS * HASHES)).alias("band"))
+    further = components(shared_bands(rest)).toDF("label", "group")
+    nodes = rows.select("node").distinct().join(first, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    groups = nodes.join(further, "label", "left").select(F.col("node").alias("digest"), F.coalesce("group", "label").alias("group"))
+    members = groups.groupBy("group").agg(F.count("*").alias("count")).where("count > 1")
+    return groups.join(members, "group")
+
+
 def similar_nodes(docs: DataFrame, found: DataFrame, n: int, percent: int) -> DataFrame:
     """node and label for every digest that is linked with another."""
-    keyed = found.where("digest is not null").select("digest", F.explode("bands").alias("band"))
-    centers = keyed.groupBy("band").agg(F.min("digest").alias("center"), F.max("digest").alias("last")).where("center < last")
-    suggested = keyed.join(centers, "band").where("digest != center").select(F.col("digest").alias("a"), F.col("center").alias("b")).distinct()
-    groups = components(suggested).select(F.col("node").alias("digest"), F.col("label").alias("group"))
+    groups = suggested_groups(found)
     parts = F.ceil(F.col("count") / BLOCK).cast("int")
-    nodes = groups.join(groups.groupBy("group").count(), "group").select("digest", "group", parts.alias("parts"))
+    nodes = groups.select("digest", "group", parts.alias("parts"))
     nodes = stored(nodes.join(sets_of(docs, nodes, n), "digest"), "gram-sets")
     part = F.pmod(F.xxhash64("digest"), "parts").cast("int")
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
