@@ -21,10 +21,14 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every group of near copies.  Rows are told apart by position, so repeated ids do no harm."""
-    rows = docs.withColumn("__row", F.monotonically_increasing_id())
-    copies = jaccard_join.link_documents(rows, id_column="__row").where("doc_id != component_id").select(F.col("doc_id").alias("__row"))
-    return rows.join(copies, "__row", "left_anti").select(docs.columns)
+    """The first document of every group of near copies.
+
+    Rows are told apart by a number, so repeated or null ids do no harm.  It is written
+    first, as Spark may number the rows differently when it reads them again.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("document")), "numbered")
+    copies = jaccard_join.link_documents(rows, id_column="row").where("doc_id != component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
