@@ -1,6 +1,8 @@
 """Quality rules and personal data against plain Python."""
 
 import random
+import re
+import time
 from collections import Counter
 
 from tests.llm.helpers import WORD, documents, prose
@@ -70,6 +72,44 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[4] == texts[4] and clean[5] is None
 
 
+def strict_spans(text):
+    """Spans of the strict patterns by plain Python."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(int(x) if i % 2 == 0 else sum(divmod(2 * int(x), 10)) for i, x in enumerate(reversed(d))) % 10 == 0
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        (r"[0-9](?:[ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    ]
+    return sorted((m.start(), kind, m.end(), m[0]) for kind, (pattern, check) in enumerate(rules) for m in re.finditer(pattern, text) if check(m[0]))
+
+
+def test_strict_spans_equal_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "PIECE", personal_data.PIECE.replace("4000", "20"))  # many cuts in short texts
+    # Made up for the test.
+    rng = random.Random(9)
+    parts = ["a", "é", "x1", "me@b.co", "@", ".", "-", " ", " ", " ", "\n", "+1", "212", "555-0100", "(", ")", "10.0.0.1", "4539 1488 0343 6467", "4539148803436467", "0", "7 7", "call"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(90))) for _ in range(1500)]
+    rows = personal_data.find(documents(spark, *texts)).select("doc_id", "strict", "spans", "redacted").collect()
+    for row in rows:
+        text = texts[row["doc_id"]]
+        assert [tuple(s) for s in row["strict"]] == strict_spans(text), text
+        assert all(text[s["start"] : s["end"]] == s["value"] for s in row["spans"])
+        assert (row["redacted"] == text) == (not row["spans"])
+
+
+def test_time_grows_with_the_length(spark):
+    # A contact list made up for the test.
+    rng = random.Random(10)
+    line = lambda: f"w{rng.randrange(9999)}@example.org call +1 212 555 {rng.randrange(1000, 9999)} or (212) 555-{rng.randrange(1000, 9999)}\n"
+    text = "".join(line() for _ in range(60_000))
+    started = time.monotonic()
+    row = personal_data.find(documents(spark, text)).selectExpr("size(strict) n", "length(redacted) left", "strict[100000].start at").first()
+    assert row["n"] == 120_000 and row["left"] < len(text) and text[row["at"] :].startswith(("w", "+1"))
+    assert time.monotonic() - started < 60
+
+
 def redacted(spark, *texts):
     frame = personal_data.find(documents(spark, *texts))
     return [r[0] for r in frame.orderBy("doc_id").select(personal_data.redact(frame["text"], frame["spans"])).collect()]

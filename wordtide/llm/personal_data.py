@@ -6,6 +6,9 @@ spans that may overlap: local phone numbers, addresses written to dodge
 robots, and credentials.  Gradient-boosted trees weigh each proposal's format
 and the words around it, and those above a calibrated threshold count too.
 The trees are fitted on labelled sentences and run as column expressions.
+
+Long texts are searched in pieces, cut where no pattern can match across, so
+the time grows with the length of a text and not with its square.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.llm.stored import computed
+
 DIGITS = r"[^0-9]"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -41,6 +46,8 @@ LOOSE = {
     "phone": (r"[0-9][ )./-]{1,2}[0-9]", r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,5}(?![0-9A-Za-z])"),
     "secret": (r"[:=]", r"(?i)(?<![a-z])(?:api[_-]?key|access[_-]?key|token|secret|password|passwd|pwd)[\"']? {0,2}[:=] {0,2}[\"']?[^\s\"']{6,}+"),
 }
+# At least 4000 characters, up to a line's end or a space between words or a word and a number.
+PIECE = r"(?s).{4000,}?(?:\n|(?<=[A-Za-z]) (?=[A-Za-z0-9])|(?<=[0-9]) (?=[A-Za-z]))|.+"
 KINDS = ["email", "ip", "card", "phone", "secret"]
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 CALLS, COUNTS = r"(?i)(?:phone|call|tel|mobil|fax|dial|contact|ring|text)", r"(?i)(?:order|invoice|isbn|page|ref|version|serial|part|score|date|year|item|room|case)"
@@ -148,22 +155,37 @@ def margin(features: Column, trees: tuple) -> Column:
 
 
 def find(docs: DataFrame) -> DataFrame:
-    """``docs`` with two arrays of (start, kind, end, value): ``strict`` and ``spans``, all by start and kind.
+    """``docs`` with two arrays of (start, kind, end, value): ``strict`` and ``spans``, all by start and kind, and ``redacted``.
 
     ``kind`` indexes KINDS; positions count code points, ``end`` exclusive.
     ``spans`` holds the strict ones and the chosen proposals, which may overlap
-    them, save those that lie within a strict one.  A null text has no spans.  Columns of these names are replaced.
+    them, save those that lie within a strict one.  ``redacted`` is the text with
+    all of them replaced by their kind.  A null text has no spans and stays
+    null.  Columns of these names are replaced.  An empty table gives no rows.
     """
     trees, least = fitted_trees()
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.withColumn("strict", F.sort_array(strict_spans(text)))
-    rows = rows.withColumn("spans", described(text))
-    chosen = F.filter("spans", lambda f: margin(f, trees) >= least)
-    further = F.filter(
-        F.transform(chosen, lambda f: f["span"]),
-        lambda s: ~F.exists("strict", lambda t: (t["start"] <= s["start"]) & (s["end"] <= t["end"])),
-    )
-    return rows.withColumn("spans", F.sort_array(F.concat("strict", further)))
+    pieces = F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(PIECE), F.lit(0))
+
+    def proposed(text: Column) -> Column:
+        return F.struct(text.alias("text"), F.sort_array(strict_spans(text)).alias("strict"), described(text).alias("proposals"))
+
+    def chosen(piece: Column) -> Column:
+        likely = F.transform(F.filter(piece["proposals"], lambda f: margin(f, trees) >= least), lambda f: f["span"])
+        within = lambda s: F.exists(piece["strict"], lambda t: (t["start"] <= s["start"]) & (s["end"] <= t["end"]))
+        return F.struct(piece["text"].alias("text"), piece["strict"].alias("strict"), F.sort_array(F.concat(piece["strict"], F.filter(likely, lambda s: ~within(s)))).alias("spans"))
+
+    rows = docs.withColumn("spans", computed(F.transform(pieces, proposed)))
+    rows = rows.withColumn("spans", computed(F.transform("spans", chosen)))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    further = lambda seen, p: F.struct((seen["at"] + F.length(p["text"])).alias("at"), F.array_append(seen["starts"], seen["at"]).alias("starts"))
+    starts = F.aggregate("spans", begin, further, lambda seen: seen["starts"])
+
+    def in_text(name: str) -> Column:
+        moved = lambda s, at: F.struct((s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["end"] + at).alias("end"), s["value"].alias("value"))
+        return F.flatten(F.zip_with("spans", starts, lambda p, at: F.transform(p[name], lambda s: moved(s, at))))
+
+    redacted = F.when(F.col("text").isNotNull(), F.array_join(F.transform("spans", lambda p: redact(p["text"], p["spans"])), ""))
+    return rows.withColumns({"strict": in_text("strict"), "redacted": redacted, "spans": in_text("spans")})
 
 
 def listed(spans: Column) -> Column:
