@@ -34,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
     rows = personal_data.find(docs.select(F.struct("*").alias("document"), "text"))
-    rows = rows.select("document.*", personal_data.redact(F.col("document.text"), F.col("spans")).alias("__text"))
-    return rows.withColumns({"text": F.col("__text"), "n_chars": F.length("__text").cast("long")}).select(docs.columns)
+    changed = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
+    return rows.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
