@@ -90,7 +90,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of the n words that start at each position; the last n - 1 cross the end and are for callers to drop."""
     out = hashes.copy()
-    for k in range(1, n):
+    for k in range(1, min(n, len(hashes))):
         out[: len(out) - k] = out[: len(out) - k] * MIX + hashes[k:]
     return mix(out)
 

@@ -1,38 +1,40 @@
-"""Find passages of 50 words or more that occur in several documents.
-
-For each of a few hash functions, every window of 50 words picks the five-word
-shingle with the smallest hash.  Two texts with a common passage therefore pick
-the same places in it.  At each place stands an anchor of 27 words, which lie
-within the window on one side or the other.  Anchors that several documents
-have are followed up in two ways:
-
-1. Windows with such an anchor are grouped by the hash of all their 50 words.
-   This finds every passage that is the same word by word.
-2. The words around each anchor are compared with those of the first document
-   that has it.  This finds passages in which words were replaced.
-
-Overlapping findings become one passage.
+"""Find passages of 50 words or more that occur more than once, even with a few words changed.
+
+1. Compact windows: under a hash function, every shingle of five words that is
+   the smallest of some 50 words stands for the longest stretch around it in
+   which it is smallest.  A Cartesian tree over the hashes gives these
+   stretches, about one for 25 words.  All passages in a stretch that reach
+   over its shingle share its hash, so one row stands for all of them.
+2. Windows with the same hash meet.  Documents whose windows agree under enough
+   hash functions at one place, or that share a block of 43 words as it is,
+   are candidates.  Each is paired with the first document that has the hash,
+   so a group of copies gives one pair a copy.
+3. The two texts of a candidate pair are aligned, a byte a word: shared
+   shingles at nearly the same distance may be parted by changed, added or
+   missing words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.arrays import MIX, Words, hash_strings, mix, ngram_hashes, ragged, slices, split_words
 from wordtide.llm.stored import stored
 
-LEAST, SHINGLE, HASHES = 50, 5, 2
+LEAST, SHINGLE = 50, 5
 SHINGLES = LEAST - SHINGLE + 1
-ANCHOR = SHINGLES // 2 + SHINGLE - 1  # in one half or the other of the least passage
-AROUND = LEAST - ANCHOR + 1
-FILTER_BITS = 26
+HASHES, ENOUGH = 4, 2
+KINDS = 8  # the lowest bits of a key tell its hash function; HASHES stands for blocks
+GRID = 8
+BLOCK = LEAST - GRID + 1
+MOST_FILTER_BITS = 30  # 128 MB
 HOT, SALTS = 1000, 64
+DRIFT = 8  # words that may be added or missing between two parts of a passage
 
 
 def least_places(order: np.ndarray) -> np.ndarray:
@@ -46,58 +48,114 @@ def least_places(order: np.ndarray) -> np.ndarray:
     return place
 
 
-@dataclass
-class Places:
-    """Anchors and windows of the least length in a column of texts; ``at`` counts the words of all texts."""
-
-    hashes: np.ndarray  # of each word
-    at: np.ndarray
-    keys: np.ndarray
-    window_at: np.ndarray
-    window_anchor: np.ndarray  # key of an anchor that any text with the window has
+def stretches(place: np.ndarray, order: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest stretch around each place in which its hash is the smallest.
 
-
-def find_places(words: Words) -> Places:
-    if not len(words.codes):
-        return Places(np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(4)))
+    ``place`` has all shingles that are smallest somewhere, ``order`` their
+    hashes, ``first`` and ``last`` the bounds of their texts.  Such a stretch ends at
+    another of these places, so a Cartesian tree over them is enough.  The
+    stack holds its right edge.
+    """
+    left, right, edge, text = first.copy(), last.copy(), [], -1
+    places, hashes = place.tolist(), order.tolist()
+    for i, start in enumerate(first.tolist()):
+        if start != text:
+            edge, text = [], start
+        while edge and hashes[edge[-1]] > hashes[i]:
+            right[edge.pop()] = places[i] - 1
+        if edge:
+            left[i] = places[edge[-1]] + 1
+        edge.append(i)
+    return left, right
+
+
+def keys_of(hashes: np.ndarray, kind: int) -> np.ndarray:
+    return (hashes & ~np.uint64(KINDS - 1) | np.uint64(kind)).view(np.int64)
+
+
+class Filter:
+    """A bitmap of keys; it is as large as they need, up to a bound, and lets others pass now and then."""
+
+    def __init__(self, keys: DataFrame):
+        self.bits = min(max(int(16 * keys.count()).bit_length(), 16), MOST_FILTER_BITS)
+        slot = F.shiftright("key", 3).bitwiseAND((1 << self.bits) - 1)
+        marked = keys.select(F.shiftright(slot, 6).alias("at"), slot.bitwiseAND(63).cast("int").alias("bit"))
+        found = marked.groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+        self.map = np.zeros(1 << (self.bits - 6), np.int64)
+        self.map[found["at"].to_numpy()] = found["bits"].to_numpy()
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        slot = (keys >> 3) & ((1 << self.bits) - 1)
+        return (self.map[slot >> 6] >> (slot & 63)) & 1 > 0
+
+
+def compact_windows(words: Words, known: Filter | None = None) -> tuple[np.ndarray, ...]:
+    """Key, start and end of the windows of all texts; with ``known``, only those with a key in it, and blocks around them."""
+    if not (words.counts >= LEAST).any():
+        return (np.empty(0, np.int64),) * 3
     hashes = hash_strings(words.vocabulary)[words.codes]
-    shingles, keys = ngram_hashes(hashes, SHINGLE), ngram_hashes(hashes, ANCHOR).view(np.int64)
-    reach = ANCHOR - SHINGLE  # shingles of an anchor beside its place
-    windows = ragged(words.starts[:-1], np.maximum(words.counts - LEAST + 1, 0))
-    chosen, own = np.zeros(len(hashes), bool), None
-    for k in range(HASHES):
-        place = least_places(mix(shingles + MIX * np.uint64(k)))[windows]
-        ahead, behind = place - windows < SHINGLES - reach, place - windows >= reach
-        chosen[place[ahead]] = True
-        chosen[place[behind] - reach] = True
-        own = np.where(ahead, place, place - reach) if own is None else own
-    at = np.flatnonzero(chosen)
-    return Places(hashes, at, keys[at], windows, keys[own])
-
-
-def surroundings(words: Words, hashes: np.ndarray, row: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """One byte for each word of the anchors and around them; 0 outside the text."""
-    at = anchor[:, None] + np.arange(-AROUND, ANCHOR + AROUND)
-    inside = (at >= words.starts[row, None]) & (at < words.starts[row + 1, None])
-    letters = (hashes % np.uint64(255)).astype(np.uint8) + np.uint8(1)
-    return np.where(inside, letters[np.clip(at, 0, len(letters) - 1)], np.uint8(0))
-
-
-def common_span(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last word (exclusive) of the common passage in each pair of surroundings; equal if there is none.
-
-    A passage is a run of windows of the least length whose aligned shingles
-    reach the similarity.
+    shingles, found = ngram_hashes(hashes, SHINGLE), []
+    starts = ragged(words.starts[:-1], np.maximum(words.counts - LEAST + 1, 0))
+    for kind in range(HASHES):
+        order = mix(shingles + MIX * np.uint64(kind + 1))
+        smallest = least_places(order)[starts]
+        place = np.unique(smallest)
+        row = np.searchsorted(words.starts, place, side="right") - 1
+        left, right = stretches(place, order[place], words.starts[row], words.starts[row + 1] - SHINGLE)
+        key = keys_of(order[place], kind)
+        if known is not None:
+            wanted = known.has(key)
+            key, left, right = key[wanted], left[wanted], right[wanted]
+            if kind == 0:  # any text with these 50 words has a block at the same distance from their smallest shingle
+                own = known.has(keys_of(order[smallest], 0))
+                block = np.unique(smallest[own] - (smallest - starts)[own] // GRID * GRID)
+                found.append((keys_of(ngram_hashes(hashes, BLOCK)[block], HASHES), block, block + BLOCK))
+        found.append((key, left, right + SHINGLE))
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def shingle_codes(letters: np.ndarray) -> np.ndarray:
+    """The five bytes from each position as one number."""
+    letters = letters.astype(np.int64)
+    return sum((letters[k : len(letters) - SHINGLE + 1 + k] << 8 * k for k in range(SHINGLE)), np.int64(0))
+
+
+def meet(length: int, start: np.ndarray, end: np.ndarray, kind: np.ndarray) -> bool:
+    """Whether windows of ENOUGH hash functions cover one word, or there is a block."""
+    if (kind == HASHES).any():
+        return True
+    covered = np.zeros((HASHES, length + 1), np.int32)
+    np.add.at(covered, (kind, start), 1)
+    np.add.at(covered, (kind, end), -1)
+    return bool(((np.cumsum(covered, axis=1) > 0).sum(axis=0) >= ENOUGH).any())
+
+
+def common_passages(text: np.ndarray, other: np.ndarray, itself: bool, percent: int) -> Iterator[tuple[int, int, int]]:
+    """Start, end and start in ``other`` of the passages of ``text`` that ``other`` has, in letters of a byte a word.
+
+    A passage is a run of windows of the least length whose shingles are
+    ``percent`` similar.  ``itself``: both are one text, whose passages are looked for further ahead.
     """
-    same = (left == right) & (left > 0)
-    whole = np.lib.stride_tricks.sliding_window_view(same, SHINGLE, axis=1).all(axis=2)
-    hits = np.lib.stride_tricks.sliding_window_view(whole, SHINGLES, axis=1).sum(axis=2)
-    good = 100 * hits >= percent * (2 * SHINGLES - hits)
-    first, last = good.argmax(axis=1), good.shape[1] - 1 - good[:, ::-1].argmax(axis=1)
-    at = np.arange(whole.shape[1])
-    whole = whole & (at >= first[:, None]) & (at < last[:, None] + SHINGLES)  # the edges of the span are equal words
-    first, last = whole.argmax(axis=1), whole.shape[1] - 1 - whole[:, ::-1].argmax(axis=1)
-    return first, np.where(good.any(axis=1), last + SHINGLE, first)
+    ours, theirs = shingle_codes(text), shingle_codes(other)
+    known, first = np.unique(theirs, return_index=True)
+    at = np.minimum(np.searchsorted(known, ours), len(known) - 1)
+    shift = np.arange(len(ours)) - first[at]
+    shifts, counts = np.unique(shift[(known[at] == ours) & ((shift > 0) | (not itself))], return_counts=True)
+    shifts = shifts[counts >= SHINGLE]
+    least = -(-2 * SHINGLES * percent // (100 + percent))
+    for group in np.split(shifts, np.flatnonzero(np.diff(shifts) > DRIFT) + 1):
+        source = np.full(len(ours), -1)
+        for step in group.tolist():
+            low, high = max(step, 0), min(len(ours), len(theirs) + step)
+            same = np.flatnonzero(ours[low:high] == theirs[low - step : high - step]) + low
+            source[same] = np.where(source[same] < 0, same - step, source[same])
+        hits = np.concatenate([[0], np.cumsum(source >= 0)])
+        good = np.flatnonzero(hits[SHINGLES:] - hits[:-SHINGLES] >= least)
+        for run in np.split(good, np.flatnonzero(np.diff(good) > SHINGLES) + 1) if len(good) else []:
+            whole = np.flatnonzero(source[run[0] : run[-1] + SHINGLES] >= 0) + run[0]  # the edges are equal words
+            start, end = int(whole[0]), int(whole[-1]) + SHINGLE
+            if end - start >= LEAST:
+                yield start, end, int(source[start])
 
 
 def look_up(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -113,81 +171,80 @@ def look_up(rows: DataFrame, known: DataFrame) -> DataFrame:
     return rows.join(known.join(hot, "key", "left").withColumn("salt", F.explode(salts)).drop("hot"), ["key", "salt"]).drop("salt")
 
 
-def shared_keys(places: DataFrame) -> DataFrame:
-    """Keys that several documents have, with the first place and the number of places."""
-    found = places.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count"))
-    return found.where("first.doc_id < last").select("key", "first", "count")
-
-
 def find(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per passage: doc_id, start, end (words, exclusive), other_id and other_start.
 
     Each passage is paired with the same one in the lowest doc_id that has it,
-    so a group of many copies gives one row per copy, not per pair; a document
-    with several copies has a row for each.  Letter case of A-Z is ignored;
-    words may be replaced as far as five-word shingles stay ``percent``
-    similar.  Rows without doc_id or with under 50 words have no passages;
-    repeated rows of one doc_id count once.
+    or further ahead in the document itself.  A group of many copies gives one row
+    per copy, not per pair; a document with several copies has a row for each.
+    Letter case of A-Z is ignored; words may be changed, added and left out as
+    far as five-word shingles stay ``percent`` similar.  Rows without doc_id or
+    with under 50 words have no passages; repeated rows of one doc_id count
+    once; other columns are ignored; an empty table gives no rows.
     """
     rows = docs.select("doc_id", "text").where("doc_id is not null")
     kind = dict(rows.dtypes)["doc_id"]
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(compact_windows(split_words(batch["text"], lower=True))[0])], names=["key"])
+
+    repeated = stored(rows.select("text").mapInArrow(keyed, "key long").groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
+    sent = docs.sparkSession.sparkContext.broadcast(Filter(repeated))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"], lower=True)
-            places = find_places(words)
-            row = np.searchsorted(words.starts, places.at, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(places.keys), batch["doc_id"].take(pa.array(row)), pa.array(places.at - words.starts[row], pa.int32())], names=["key", "doc_id", "start"]
-            )
-
-    shared = stored(shared_keys(rows.mapInArrow(keyed, f"key long, doc_id {kind}, start int")), "shared-anchors")
-
-    # A bitmap of fixed size (8 MB) keeps most other anchors out of the shuffle.
-    slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = shared.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit")).groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bitmap[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    sent = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Anchors with the words around them, and windows without."""
+            key, start, end = compact_windows(words, sent.value)
+            row = np.searchsorted(words.starts, start, side="right") - 1
+            order = np.lexsort((start, key, row))
+            key, start, end, row = key[order], start[order], end[order], row[order]
+            again = np.zeros(len(key), bool)
+            again[1:] = (key[1:] == key[:-1]) & (row[1:] == row[:-1])
+            places = [pa.array(x - words.starts[row], pa.int32()) for x in (start, end)]
+            yield pa.RecordBatch.from_arrays([pa.array(key), batch["doc_id"].take(pa.array(row)), *places, pa.array(again)], names=["key", "doc_id", "start", "end", "again"])
+
+    windows = stored(rows.mapInArrow(placed, f"key long, doc_id {kind}, start int, end int, again boolean"), "windows")
+    firsts = windows.groupBy("key").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("count")).where("count > 1")
+    met = look_up(windows, stored(firsts, "first-documents")).where("doc_id != other_id or again")
+    bits = F.bit_or(F.expr(f"shiftleft(1, cast(key & {KINDS - 1} as int))"))
+    window = F.struct("start", "end", F.col("key").bitwiseAND(KINDS - 1).cast("int").alias("kind"))
+    pairs = met.groupBy("doc_id", "other_id").agg(bits.alias("kinds"), F.collect_list(window).alias("windows"))
+    pairs = pairs.where((F.bit_count("kinds") >= ENOUGH) | (F.col("kinds") >= 1 << HASHES)).drop("kinds")
+
+    def lettered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"], lower=True)
-            places = find_places(words)
-            wanted, wanted_windows = ((sent.value[(k & ((1 << FILTER_BITS) - 1)) >> 6] >> (k & 63)) & 1 > 0 for k in (places.keys, places.window_anchor))
-            anchors, windows = places.at[wanted], places.window_at[wanted_windows]
-            if len(anchors):
-                whole = ngram_hashes(places.hashes, LEAST).view(np.int64)[windows]
-                for at, key in ((anchors, places.keys[wanted]), (windows, whole)):
-                    row = np.searchsorted(words.starts, at, side="right") - 1
-                    around = pa.array([x.tobytes() for x in surroundings(words, places.hashes, row, at)], pa.binary()) if at is anchors else pa.nulls(len(at), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(key), batch["doc_id"].take(pa.array(row)), pa.array(at - words.starts[row], pa.int32()), around], names=["key", "doc_id", "start", "around"])
-
-    found = stored(rows.mapInArrow(followed, f"key long, doc_id {kind}, start int, around binary"), "anchors-and-windows")
-    shift = (F.col("start") - F.col("first.start")).alias("shift")
-    windows = found.where("around is null").select("key", "doc_id", "start")
-    same = look_up(windows, stored(shared_keys(windows), "shared-windows")).where("doc_id != first.doc_id")
-    same = same.select("doc_id", F.col("first.doc_id").alias("other_id"), shift, F.col("start").cast("long").alias("start"), (F.col("start") + LEAST).cast("long").alias("end"))
-
-    anchors = found.where("around is not null")
-    firsts = anchors.join(shared.select("key", "first.*", "first", "count"), ["key", "doc_id", "start"])
-    firsts = stored(firsts.groupBy("key").agg(F.min("around").alias("other"), F.min("first").alias("first"), F.min("count").alias("count")), "first-anchors")
-    pairs = look_up(anchors, firsts).where("doc_id != first.doc_id").select("doc_id", "start", "around", F.col("first.doc_id").alias("other_id"), shift, "other")
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            letters = (hash_strings(words.vocabulary) % np.uint64(256)).astype(np.uint8)[words.codes].tobytes()
+            texts = [letters[start:end] for start, end in zip(words.starts[:-1].tolist(), words.starts[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())], names=["doc_id", "letters"])
+
+    letters = stored(rows.mapInArrow(lettered, f"doc_id {kind}, letters binary"), "letters").dropDuplicates(["doc_id"])
+    pairs = pairs.join(letters, "doc_id").join(letters.toDF("other_id", "other_letters"), "other_id")
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("around", "other"))
-            if len(batch):
-                first, end = common_span(left, right, percent)
-                start = batch["start"].to_numpy() - AROUND
-                out = pa.RecordBatch.from_arrays([batch["doc_id"], batch["other_id"], batch["shift"], pa.array(start + first, pa.int64()), pa.array(start + end, pa.int64())], names=names)
-                yield out.filter(pa.array(end > first))
-
-    names = ["doc_id", "other_id", "shift", "start", "end"]
-    spans = pairs.mapInArrow(compared, f"doc_id {kind}, other_id {kind}, shift int, start long, end long").distinct().union(same)
-    own = Window.partitionBy("doc_id", "other_id", "shift").orderBy("start", "end")
-    reached = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1)).withColumn("passage", F.sum("opens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = spans.groupBy("doc_id", "other_id", "shift", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end")).where(F.col("end") - F.col("start") >= LEAST)
-    return spans.select("doc_id", "start", "end", "other_id", (F.col("start") - F.col("shift")).alias("other_start"))
+            found = []
+            ends, values = batch["windows"].offsets.to_numpy(), batch["windows"].values
+            start, end, kinds = (values.field(c).to_numpy() for c in ("start", "end", "kind"))
+            itself = [a == b for a, b in zip(batch["doc_id"].to_pylist(), batch["other_id"].to_pylist())]
+            for i, (text, other) in enumerate(zip(batch["letters"], batch["other_letters"])):
+                own = slice(ends[i], ends[i + 1])
+                text, other = (np.frombuffer(x.as_buffer(), np.uint8) for x in (text, other))
+                if meet(len(text), start[own], end[own], kinds[own]):
+                    found += [(i, *passage) for passage in common_passages(text, other, itself[i], percent)]
+            at, *places = np.array(found, np.int64).reshape(-1, 4).T
+            ids = [batch[c].take(pa.array(at)) for c in ("doc_id", "other_id")]
+            yield pa.RecordBatch.from_arrays([ids[0], pa.array(places[0]), pa.array(places[1]), ids[1], pa.array(places[2])], names=["doc_id", "start", "end", "other_id", "other_start"])
+
+    found = pairs.mapInArrow(aligned, f"doc_id {kind}, start long, end long, other_id {kind}, other_start long")
+    return first_sources(found)
+
+
+def first_sources(found: DataFrame) -> DataFrame:
+    """``found`` without the passages that lie within one of the same document with an earlier source."""
+    spans = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("other_id", "other_start", "start", "end"))).alias("spans"))
+    source = lambda s: F.struct(s["other_id"], s["other_start"])
+    covers = lambda t, s: (t["start"] <= s["start"]) & (t["end"] >= s["end"]) & (source(t) < source(s))
+    kept = F.filter("spans", lambda s: ~F.exists("spans", lambda t: covers(t, s)))
+    return spans.select("doc_id", F.inline(kept)).select("doc_id", "start", "end", "other_id", "other_start")
