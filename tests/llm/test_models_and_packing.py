@@ -78,6 +78,25 @@ def test_mix_meets_targets(spark):
     assert len(rows) == 2 and all(abs(r["taken"] - r["target"]) < 30 and r["most"] <= 2 for r in rows)
 
 
+def test_documents_are_drawn_by_their_inclusion_probabilities(spark):
+    """Half of the words are drawn; texts of 512 words or more are twice as likely as the shortest."""
+    rng = random.Random(13)
+    texts = [prose(rng, n) for n in [600] * 1500 + [3] * 3000]
+    docs = documents(spark, *texts).withColumn("source", F.lit("a"))
+    plan = source_mix.plan(docs)
+    rows = source_mix.mix_sources(docs, plan).groupBy((F.col("size") > 512).alias("long")).agg(F.avg(F.col("repeats") - 1).alias("drawn")).collect()
+    drawn, scale = {r["long"]: r["drawn"] for r in rows}, plan.first()["scale"]
+    weight = lambda size: 0.5 + min(size, 512) / 1024
+    assert abs(sum(n * size * min(1, scale * weight(size)) for n, size in ((1500, 600), (3000, 3))) - 0.5 * 909_000) < 1
+    assert abs(drawn[True] - scale) < 0.01 and abs(drawn[False] - scale * weight(3)) < 0.03
+
+
+def test_inclusion_of_certain_documents():
+    scale = source_mix.inclusion_scale([(0.5, 100), (1.0, 100)], 160)
+    assert scale == 1.2 and min(1, scale) * 100 + 0.5 * scale * 100 == 160
+    assert source_mix.inclusion_scale([(0.5, 100), (1.0, 100)], 30) == 0.2
+
+
 def test_mix_passes_over_documents_that_are_too_long(spark):
     rng = random.Random(12)
     texts = [prose(rng, 4000), prose(rng, 2500), *(prose(rng, rng.randrange(1, 60)) for _ in range(400))]
@@ -90,10 +109,9 @@ def test_mix_passes_over_documents_that_are_too_long(spark):
 
 def test_pieces_rebuild_every_document(spark):
     rng = random.Random(10)
-    texts = [None, "", " ", "a  b \n c\n \nd   ", "don't stop<|endoftext|>", "naïve  　x 12345!!", "x" * 5000, *(prose(rng, rng.randrange(1, 900)) for _ in range(60))]
+    texts = [None, "", " ", "a  b \n c\n \nd   ", "don't stop<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>  c <|endoftext", "naïve  　x 12345!!", "x" * 5000, *(prose(rng, rng.randrange(1, 900)) for _ in range(60))]
     rows = packing.pack(documents(spark, *texts), packing.byte_bpe_encoder(TOKENIZERS)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc = lambda r: (r["doc_id"], r["start"])
     for doc, pieces in groupby(sorted(rows, key=by_doc), lambda r: r["doc_id"]):
         ids, at = np.array(tokenizer.encode(texts[doc] or "", add_special_tokens=False).ids + [1], "<u4"), 0

@@ -31,8 +31,9 @@ TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 64 * 2048
 # The split pattern of the byte-level BPE vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space around a space that the pattern does not always cut in front of that space.
-RUNS = r"  |[\s\v\x{85}\p{Z}] [\s\v\x{85}\p{Z}]|[\s\v\x{85}\p{Z}] $"
+END_OF_TEXT = "<|endoftext|>"  # one id of its own, the first after the ranked ones
+# White space around a space that the pattern does not always cut in front of that space, or the end mark.
+RUNS = r"<\|endoftext\|>|  |[\s\v\x{85}\p{Z}] [\s\v\x{85}\p{Z}]|[\s\v\x{85}\p{Z}] $"
 
 
 class SpaceCachedBpe:
@@ -43,7 +44,8 @@ class SpaceCachedBpe:
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        self.encode = partial(encoding.encode, allowed_special="all")
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text starts."""

@@ -1,7 +1,8 @@
 """Mix document sources to target weights by Pareto order sampling.
 
 Every source gets a target number of words.  All its documents are taken
-whole as many times as fit; what is left is drawn by order sampling: a
+whole as many times as fit; what is left is drawn by order sampling.  Each
+document has an inclusion probability, so that the expected words are those left.  A
 document's rank is its random odds divided by its inclusion odds, and the
 lowest ranks are taken until the words reach the target.  A document too long
 for what is left is passed over.  The draw depends only on the document, so
@@ -12,6 +13,7 @@ source decide.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,15 +32,36 @@ def word_count(text: Column) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")).cast("long")
 
 
-def rank(doc_id: Column, text: Column, size: Column) -> Column:
-    """Random odds over inclusion odds, scaled to 0..1 without changing the order.
+def chance(doc_id: Column, text: Column) -> Column:
+    """A random number between 0 and 1 that depends on the document alone."""
+    return (F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
-    Documents under 512 words have lower odds, down to half for a single
-    word: short texts teach less per repeat.
+
+def weight(size: Column) -> Column:
+    """How likely a document is drawn, against one of 512 words or more: short texts teach less per repeat."""
+    return 0.5 + F.least(size, F.lit(FULL_LENGTH)) / (2.0 * FULL_LENGTH)
+
+
+def inclusion_scale(words: list[tuple[float, int]], left: float) -> float:
+    """What turns weights into inclusion probabilities that draw ``left`` words on average.
+
+    ``words`` has the number of words of each weight.  Documents whose
+    probability would exceed 1 are certain, and the others share the rest.
     """
-    u = (F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    ratio = u / (1 - u) / (0.5 + F.least(size, F.lit(FULL_LENGTH)) / (2.0 * FULL_LENGTH))
-    return ratio / (1 + ratio)
+    shared = sum(own * count for own, count in words)
+    for own, count in sorted(words, reverse=True):
+        if left * own <= shared:
+            break
+        left -= count
+        shared -= own * count
+    return left / shared if shared > 0 else math.inf
+
+
+def rank(chance: Column, size: Column, scale: Column) -> Column:
+    """Random odds over inclusion odds, brought to 0..1 without changing the order; 0 for certain documents."""
+    included = F.least(scale * weight(size), F.lit(1.0))
+    random, odds = chance * (1 - included), (1 - chance) * included
+    return F.coalesce(F.try_divide(random, random + odds), F.lit(1.0))
 
 
 def targets(sizes: dict[str | None, int], weights: tuple[int, ...], share: float, most: float) -> dict[str | None, float]:
@@ -108,22 +131,28 @@ def draw(ranks: DataFrame, wanted: dict[str | None, float], near: dict[str | Non
 
 
 def plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """One row per source: source, source_size, target, copies (whole ones for all) and ranges (of ranks that get one more).
+    """One row per source: source, source_size, target, copies (whole ones for all), scale (of inclusion probabilities) and ranges (of ranks that get one more).
 
-    The sizes of the sources and the result pass through the driver: a few
-    numbers per source, never per document.
+    The sizes of the sources and the result pass through the driver: at most
+    a number for each of 512 lengths per source, never one per document.
     """
     size = word_count(F.col("text"))
-    slim = docs.select("source", computed(size).alias("size"), "doc_id", "text").select("source", "size", rank(F.col("doc_id"), F.col("text"), F.col("size")).alias("rank"))
-    slim = stored(slim.where("size > 0"), "ranks")
+    slim = docs.select("source", computed(size).alias("size"), chance(F.col("doc_id"), F.col("text")).alias("chance"))
+    slim = stored(slim.where("size > 0"), "chances")
     sizes = {r["source"]: 0 for r in docs.select("source").distinct().collect()}
-    sizes |= {r["source"]: r["size"] for r in slim.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    lengths = defaultdict(list)
+    for r in slim.groupBy("source", weight(F.col("size")).alias("weight")).agg(F.sum("size").alias("words")).collect():
+        lengths[r["source"]].append((r["weight"], r["words"]))
+    sizes |= {name: sum(words for _, words in own) for name, own in lengths.items()}
     goal = targets(sizes, weights, share, most)
     copies = {name: int(goal[name] // total) if total else 0 for name, total in sizes.items()}
-    ranges = draw(slim, {name: goal[name] - copies[name] * total for name, total in sizes.items()}, {name: NEAR * x for name, x in goal.items()})
+    left = {name: goal[name] - copies[name] * total for name, total in sizes.items()}
+    scales = {name: inclusion_scale(lengths[name], left[name]) for name in sizes}
+    ranks = same_source(slim, small_table(docs.sparkSession, list(scales.items()), source=pa.string(), scale=pa.float64()))
+    ranges = draw(ranks.select("source", "size", rank(F.col("chance"), F.col("size"), F.col("scale")).alias("rank")), left, {name: NEAR * x for name, x in goal.items()})
     kind = pa.list_(pa.struct({name: pa.float64() for name in ("after", "last", "most")}.items()))
-    rows = [(name, total, goal[name], copies[name], ranges[name]) for name, total in sizes.items()]
-    return small_table(docs.sparkSession, rows, source=pa.string(), source_size=pa.int64(), target=pa.float64(), copies=pa.int64(), ranges=kind)
+    rows = [(name, total, goal[name], copies[name], scales[name], ranges[name]) for name, total in sizes.items()]
+    return small_table(docs.sparkSession, rows, source=pa.string(), source_size=pa.int64(), target=pa.float64(), copies=pa.int64(), scale=pa.float64(), ranges=kind)
 
 
 def same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -141,7 +170,7 @@ def mix_sources(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """
     new = ["size", "source_size", "target", "repeats"]
     rows = docs.drop(*new).withColumn("size", computed(word_count(F.col("text"))))
-    joined = same_source(rows, sources.select("source", "source_size", "target", F.col("copies").alias("__copies"), F.col("ranges").alias("__ranges")))
-    joined = joined.withColumn("__rank", computed(rank(F.col("doc_id"), F.col("text"), F.col("size"))))
+    joined = same_source(rows, sources.select("source", "source_size", "target", F.col("copies").alias("__copies"), F.col("scale").alias("__scale"), F.col("ranges").alias("__ranges")))
+    joined = joined.withColumn("__rank", computed(rank(chance(F.col("doc_id"), F.col("text")), F.col("size"), F.col("__scale"))))
     drawn = F.exists("__ranges", lambda own: (F.col("__rank") > own["after"]) & (F.col("__rank") <= own["last"]) & (F.col("size") <= own["most"]))
-    return joined.withColumn("repeats", computed(F.when(F.col("size") > 0, F.col("__copies") + drawn.cast("long")).otherwise(0))).drop("__copies", "__ranges", "__rank")
+    return joined.withColumn("repeats", computed(F.when(F.col("size") > 0, F.col("__copies") + drawn.cast("long")).otherwise(0))).drop("__copies", "__scale", "__ranges", "__rank")
