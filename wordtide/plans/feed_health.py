@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import DEFAULT_EXCLUDED_LINE, code_points, is_blank
 from wordtide.functions.time import floor_time, utc_date
+from wordtide.operators.dedup import distinct_deliveries
+from wordtide.operators.echoes import find_echoes
+from wordtide.operators.tokens import drop_blank
 from wordtide.session import run_dir
 from wordtide.sources import tables
 
@@ -129,3 +132,9 @@ def feed_event_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFra
     }
     aggs = [F.count(F.when(cond, 1)).alias(name) for name, cond in bands.items()]
     return lines.groupBy("feed_id", "day").agg(*aggs, (F.max("_lag") / F.lit(float(s))).alias("max_lag_seconds"))
+
+
+def cross_feed_echoes(spark: SparkSession, tables_dir: str, seconds: int = 3600) -> DataFrame:
+    """Lines that repeat another feed's line within an hour, as mirrored feeds do; blank lines are left out."""
+    feed = tables.line_feed(spark, tables_dir).select("seq", "feed_id", "arrived_at", "text")
+    return find_echoes(distinct_deliveries(drop_blank(feed)), seconds)
