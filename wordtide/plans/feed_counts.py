@@ -18,6 +18,7 @@ from wordtide.functions.time import floor_time, utc_date
 from wordtide.functions.unicode import fold_case, nfc
 from wordtide.operators.counts import top_words, top_words_per_group, windowed_word_counts, word_counts
 from wordtide.operators.dedup import distinct_deliveries
+from wordtide.operators.spelling import suggest_corrections
 from wordtide.operators.tokens import tokenize
 from wordtide.session import run_dir
 from wordtide.sources import tables
@@ -236,3 +237,13 @@ def case_fold_collisions(counts: DataFrame) -> DataFrame:
         .where(F.size("spellings") >= 2)
         .select("folded", "spellings", F.size("spellings").cast("int").alias("spelling_count"), "frequency")
     )
+
+
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed words that look misspelled, each with the most frequent word one slip away.
+
+    The word counts are written first, as rare and frequent words are both taken from them.
+    """
+    path = os.path.join(run_dir(spark, "spelling_suggestions"), "counts")
+    deduplicated_feed_word_count(spark, tables_dir).write.parquet(path)
+    return suggest_corrections(spark.read.schema("word string, frequency bigint").parquet(path))

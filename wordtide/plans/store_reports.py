@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.counts import word_counts
+from wordtide.operators.phrases import recurring_phrases
 from wordtide.operators.search_index import read_index, write_index
 from wordtide.operators.tokens import adjacent_pairs, tokenize
 from wordtide.plans.feed_counts import case_fold_collisions
@@ -82,3 +83,9 @@ def stored_line_search_index(spark: SparkSession, tables_dir: str, output: str |
     path = output or f"{run_dir(spark, 'stored_line_search_index')}/index"
     write_index(tables.line_store(spark, tables_dir).select("id", "text"), path)
     return read_index(spark, path)
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Phrases of any length that stand on five or more stored lines, such as set expressions and boilerplate."""
+    folder = output or f"{run_dir(spark, 'frequent_phrases')}/phrases"
+    return recurring_phrases(tables.line_store(spark, tables_dir).select("id", "text"), folder)
