@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from math import exp, inf, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ END = "\n"  # stands for the end of a text; no word holds a line break
 FREQUENT = 1e-6
 SPACE = "▁"  # the vocabulary's mark of a word start
 BASE = np.uint64(0xD6E8FEB86659FD93)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 @lru_cache(maxsize=2)
@@ -130,9 +132,10 @@ class Lattice:
     def prefixes(points: np.ndarray) -> np.ndarray:
         """Polynomial hashes of all prefixes of each row, the empty one first."""
         out = np.zeros((points.shape[0], points.shape[1] + 1), np.uint64)
-        letters = mix(points.astype(np.uint64))
-        for k in range(points.shape[1]):
-            out[:, k + 1] = out[:, k] * BASE + letters[:, k]
+        steps = np.arange(points.shape[1]) > 0
+        up, down = (np.cumprod(np.where(steps, base, np.uint64(1)), dtype=np.uint64) for base in (BASE, INVERSE))
+        # sum(letter[k] * BASE ** (n - 1 - k)), with the power split in two so that it is one running sum.
+        out[:, 1:] = np.cumsum(mix(points.astype(np.uint64)) * down, axis=1, dtype=np.uint64) * up
         return out
 
     def edges(self, points: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -150,9 +153,7 @@ class Lattice:
                     yield start, end, rows, at, self.logs[at]
                 if end == start + 1 and len(rows) < len(points):
                     rest = np.delete(np.arange(len(points)), rows)
-                    point = points[rest, start]
-                    width = 1 + (point > 0x7F).astype(int) + (point > 0x7FF) + (point > 0xFFFF)
-                    yield start, end, rest, np.full(len(rest), -1), width * self.unseen
+                    yield start, end, rest, np.full(len(rest), -1), byte_widths(points[rest, start]) * self.unseen
 
     def forward(self, points: np.ndarray, edges: Iterable) -> np.ndarray:
         """Log probability of every prefix of the rows of ``points``."""
@@ -162,8 +163,32 @@ class Lattice:
             out[end, rows] = np.logaddexp(out[end, rows], out[start, rows] + log)
         return out
 
+    def chain(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All edges of one word by their end: start, end, position in ``keys`` (or -1) and log.
+
+        It looks up one piece length at a time for the whole word, so it suits
+        long words, such as text without spaces.
+        """
+        hashes, parts = self.prefixes(points[None])[0], []
+        powers = np.cumprod(np.full(self.longest, BASE), dtype=np.uint64)
+        for width in range(1, min(self.longest, len(points)) + 1):
+            key = mix(hashes[width:] - hashes[:-width] * powers[width - 1] + np.uint64(width))
+            starts = np.flatnonzero(self.seen[key >> np.uint64(42)])
+            at = np.minimum(np.searchsorted(self.keys, key[starts]), len(self.keys) - 1)
+            known = self.keys[at] == key[starts]
+            starts, at = starts[known], at[known]
+            parts.append((starts, starts + width, at, self.logs[at]))
+            if width == 1:
+                rest = np.delete(np.arange(len(points)), starts)
+                parts.append((rest, rest + 1, np.full(len(rest), -1), byte_widths(points[rest]) * self.unseen))
+        edges = [np.concatenate(column) for column in zip(*parts)]
+        order = np.argsort(edges[1], kind="stable")
+        return tuple(column[order] for column in edges)
+
     def expected(self, points: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece of ``keys`` is expected in ``counts`` copies of the rows."""
+        if len(points) < points.shape[1]:
+            return sum(self.expected_in_chain(own, count) for own, count in zip(points, counts))
         edges = list(self.edges(points))
         forward = self.forward(points, edges)
         backward = np.full(forward.shape, -np.inf)
@@ -176,14 +201,44 @@ class Lattice:
             out += np.bincount(at + 1, share, len(out))
         return out[1:]
 
+    def expected_in_chain(self, points: np.ndarray, count: float) -> np.ndarray:
+        """:meth:`expected` for one word."""
+        starts, ends, at, logs = self.chain(points)
+        forward = summed_paths(starts, ends, logs, len(points))
+        n = len(points)
+        backward = summed_paths(n - ends[::-1], n - starts[::-1], logs[::-1], n)[::-1]
+        share = np.exp(forward[starts] + logs + backward[ends] - forward[-1]) * count
+        return np.bincount(at + 1, share, len(self.keys) + 1)[1:]
+
     def __call__(self, words: pa.Array) -> np.ndarray:
         """Log10 probability of each word."""
         out = np.zeros(len(words))
         for at, points in same_length(words):
+            if len(points) < points.shape[1]:
+                for row, own in zip(at, points):
+                    starts, ends, _, logs = self.chain(own)
+                    out[row] = summed_paths(starts, ends, logs, len(own))[-1] / np.log(10)
+                continue
             out[at] = self.forward(points, self.edges(points))[-1] / np.log(10)
         return out
 
 
+def byte_widths(points: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes of each code point."""
+    return 1 + (points > 0x7F).astype(int) + (points > 0x7FF) + (points > 0xFFFF)
+
+
+def summed_paths(starts: np.ndarray, ends: np.ndarray, logs: np.ndarray, size: int) -> np.ndarray:
+    """Log of the sum over all paths from 0 to every place up to ``size``, for edges in the order of their starts or ends."""
+    out = [0.0] + [-inf] * size
+    for start, end, log in zip(starts.tolist(), ends.tolist(), logs.tolist()):
+        more, less = out[end], out[start] + log
+        if more < less:
+            more, less = less, more
+        out[end] = more + log1p(exp(less - more))
+    return np.array(out)
+
+
 def same_length(words: pa.Array, most: int = 1 << 14) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of up to ``most`` words of one length, and their code points with the word mark in front."""
     lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
