@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from itertools import groupby
 from math import log10
@@ -25,6 +26,40 @@ def test_lattice_sums_over_all_segmentations():
     assert np.isclose(lattice(pa.array(["ab"]))[0], log10(expected))
 
 
+def test_long_words_equal_short_ones_and_take_linear_time():
+    rng = random.Random(4)
+    pieces = ["<s>", "▁", *"ab中文", "ab", "▁a", "中文", "文中文", "aba"]
+    lattice = language_model.Lattice(pieces, np.arange(len(pieces) + 1.0))
+    words = ["".join(rng.choices("ab中文é𝒳", k=30)) for _ in range(40)]
+    together, alone = lattice(pa.array(words)), np.array([lattice(pa.array([w]))[0] for w in words])
+    assert np.allclose(together, alone, rtol=1e-12)  # 40 words of a length go together, one goes piece by piece
+    counts = np.array([rng.randrange(1, 9) for _ in words], float)
+    ((_, points),) = language_model.same_length(pa.array(words))
+    assert np.allclose(lattice.expected(points, counts), sum(lattice.expected(p[None], c[None]) for p, c in zip(points, counts)))
+    start = time.perf_counter()
+    assert lattice(pa.array(["中文中" * 100_000]))[0] < -10_000 and time.perf_counter() - start < 20
+
+
+def test_text_score_is_the_sum_over_its_words_and_end(spark):
+    """Against segmentations listed one by one, with the pieces' probabilities taken from the model."""
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    texts = ["the cat sat", "a cat", "the 中文 the", None]
+    docs = documents(spark, *texts)
+    lattice = language_model.learn_pieces(language_model.count_words(docs, F.lit(True)), model, 1)
+    vocabulary = language_model.segmenter(model)
+    known = {vocabulary.id_to_piece(int(i)): 10 ** (log / np.log(10)) for i, log in zip(lattice.ids, lattice.logs)}
+
+    def probability(word: str) -> float:
+        if not word:
+            return 1.0
+        byte = np.exp(len(word[0].encode()) * lattice.unseen) if word[0] not in known else 0.0
+        return byte * probability(word[1:]) + sum(known[word[:k]] * probability(word[k:]) for k in range(1, len(word) + 1) if word[:k] in known)
+
+    scores = {r["doc_id"]: r["score"] for r in language_model.score(docs, F.lit(True), model).collect()}
+    for i, text in enumerate(texts):
+        assert np.isclose(scores[i], sum(log10(probability("▁" + w)) for w in (text or "").split()) + lattice.end)
+
+
 def test_base_scores(spark):
     texts = ["B a a", "a c", None, "d a", ""]
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -49,14 +84,20 @@ def test_classifier_on_held_out_documents(spark):
 
 def test_text_after_elements_without_an_end_tag():
     texts = lambda page: [text for text, _ in main_text.leaf_blocks(page)]
-    for tag in ('<svg viewBox="0 0 1 1"/>', "<math/>", "<select><option>", "<object data=x>", "<canvas>"):
+    for tag in ('<svg viewBox="0 0 1 1"/>', "<select><option>", "<canvas>"):
         assert texts(f"<p>One.</p>{tag}<p>Two.</p>") == ["One.", "Two."]
         name = tag[1:].split()[0].strip("/>").split(">")[0]
         assert texts(f"<p>One.</p>{tag}<p>Two.</p><{name}>no</{name}><p>Three.</p>") == ["One.", "Two.", "Three."]
+    assert texts("<p>One.</p><math/><object data=x><p>Two.</p>") == ["One.", "Two."]
     assert texts("<p>One.</p><svg><svg>no</svg>no</svg><p>Two.</p>") == ["One.", "Two."]
     assert texts("<p>One.</p><script>if (a) b = '<p>Two.</p>'") == ["One."]
 
 
+def test_formulas_and_replacement_text_are_inline():
+    page = "<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation encoding=tex>x=1</annotation></math> and <object data=y>a chart</object>.</p>"
+    assert [text for text, _ in main_text.leaf_blocks(page)] == ["So x=1 and a chart."]
+
+
 def test_page_blocks_on_unseen_pages(spark):
     field = main_text.trained_field()
     right = [(text.startswith(main_text.MARK)) == bool(label) for page in main_text.training_pages(60, seed=8) for blocks in [main_text.leaf_blocks(page)] for (text, _), label in zip(blocks, field.decode([f for _, f in blocks]))]

@@ -27,7 +27,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 SPACE = re.compile(r"\s+")
 # Elements without text for readers; all up to their end tag is skipped.  Without an end
 # tag, those of raw text run to the end of the page, and of others only the tag is skipped.
-SKIPPED = {"noscript", "template", "svg", "select", "object", "canvas", "math"}
+SKIPPED = {"noscript", "template", "svg", "select", "canvas", "annotation", "annotation-xml"}
 RAW = {"script", "style", "iframe", "textarea", "title"}
 VOID = {"br", "img", "input", "meta", "link", "hr", "wbr", "source", "area", "base", "col", "embed", "param", "track"}
 BLOCKS = set(
@@ -42,7 +42,7 @@ def element_ends(page: str, name: str) -> dict[int, int]:
     ends, waiting = {}, []
     for tag in re.compile(rf"<(/?){name}(?=[\s/>]){ATTRIBUTES}", re.I | re.S).finditer(page):
         if not tag[1]:
-            if name in {"svg", "math"} and tag[2].endswith("/"):
+            if name == "svg" and tag[2].endswith("/"):
                 ends[tag.end()] = tag.end()
             else:
                 waiting.append(tag.end())
