@@ -37,10 +37,12 @@ def learn_topics(episodes: DataFrame, topics: int = 10, vocabulary: int = 20_000
     The first frame has topic and words (its ``list_size`` heaviest words with
     their weights), the second feed_id, day, topic, share and change: the
     difference from the feed's previous day with lines, null on its first.
-    An episode counts by its number of words; the shares of a day add up to 1.  Topics are learned from the ``vocabulary``
-    most frequent words that at least two and at most a share ``most`` of the
-    ``episodes`` hold; the rest say little about a topic.  An episode without
-    such words has no topic and is left out.
+    An episode counts by its number of words; the shares of a day add up to 1.
+
+    Topics are learned from the ``vocabulary`` most frequent words that at
+    least two and at most a share ``most`` of the ``episodes`` hold; the rest
+    say little about a topic.  An episode without such words has no topic and
+    is left out.
     """
     vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=2, maxDF=most).fit(episodes)
     counted = vectorizer.transform(episodes).select("feed_id", "day", "counts", F.size("words").alias("weight"))
