@@ -41,6 +41,22 @@ def test_long_text_without_common_words_is_not_kept(spark):
     assert not row["kept"] and not row["base_failed"] and row["class_distance"] < quality_rules.MOST_CLASS_DISTANCE
 
 
+def test_references_are_learned_by_language_whatever_one_copied_text_says(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(ENGLISH.split(), k=200)) for _ in range(80)]
+    docs = documents(spark, *texts, *["offer | " * 100] * 40, None, "")
+    odd = docs.where("doc_id = 1").selectExpr("doc_id", "text", "'xx' as lang", "source", "n_chars")
+    learned = quality_rules.learn_references(docs.union(odd))
+    assert set(learned) == set(quality_rules.PRINTED) and learned["de"] == quality_rules.PRINTED["de"]
+    total = sum(len(x.split()) for x in texts)
+    counts = Counter(w for x in texts for w in x.split())
+    assert len(learned["en"].words) == 10 and next(iter(learned["en"].words)) == "the" and "offer" not in learned["en"].words
+    assert all(abs(share - counts[w] / total) < 0.02 for w, share in learned["en"].words.items())
+    assert abs(sum(learned["en"].classes) - 1) < 1e-9 and learned["en"].classes[5] == 0
+    assert all(r["kept"] or r["base_failed"] for r in quality_rules.judge(docs.where("doc_id < 80"), references=learned).collect())
+    assert quality_rules.learn_references(docs.limit(0)) == quality_rules.PRINTED
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = documents(spark, "a").selectExpr("*", "1 as kept", "2 as spans", "3 as n_words")
     assert quality_rules.judge(docs).count() == 1

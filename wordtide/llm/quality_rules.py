@@ -13,14 +13,15 @@ import math
 from collections.abc import Iterable
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.source_mix import WORD_BREAK
 from wordtide.llm.stored import computed
 
-# Shares of character classes in printed prose.
+# Character classes and their shares in printed prose; all other characters have the rest.
 CLASSES = {
     "lower": (r"[\p{Ll}\p{Lo}\p{M}]++", 0.79),
     "space": (r"[\x20\x09-\x0D]++", 0.155),
@@ -36,18 +37,29 @@ WORDS = {
     "es": {"de": 5.5, "la": 3.6, "que": 2.9, "el": 2.8, "en": 2.5, "y": 2.5, "a": 1.9, "los": 1.6, "se": 1.1, "del": 1.1},
     "fr": {"de": 4.6, "la": 2.7, "le": 2.1, "et": 2.0, "les": 1.7, "des": 1.6, "en": 1.3, "un": 1.1, "du": 1.0, "une": 0.9},
 }
+COMMON = 10
 MOST_CLASS_DISTANCE, LEAST_CHARS = 0.30, 200
-LEAST_WORDS = 100
+MOST_WORD_DISTANCE, LEAST_WORDS = 0.40, 100
 
 
-def bare_distance(own: dict[str, float]) -> float:
-    """Distance from a language's common words of a text that has none of them."""
-    rest = 1 - sum(own.values()) / 100
-    return math.sqrt((1 - rest + math.log2(2 / (1 + rest)) + rest * math.log2(2 * rest / (1 + rest))) / 2)
+class Reference(NamedTuple):
+    """Ordinary prose of a language: the share of each character class, then of other characters, and of the commonest words."""
 
+    classes: list[float]
+    words: dict[str, float]
 
-# A text with more common words than the reference has may be further from it than one with fewer.
-MOST_WORD_DISTANCE, MOST_IF_FEWER = 0.40, {lang: 0.9 * bare_distance(own) for lang, own in WORDS.items()}
+    @property
+    def most_if_fewer(self) -> float:
+        """Bound of the word distance for texts with fewer common words than the reference.
+
+        It is nine tenths of the distance of a text that has none of them.
+        Texts with more common words may be further off.
+        """
+        rest = 1 - sum(self.words.values())
+        return 0.9 * math.sqrt((1 - rest + math.log2(2 / (1 + rest)) + rest * math.log2(2 * rest / (1 + rest))) / 2)
+
+
+PRINTED = {lang: Reference([*(share for _, share in CLASSES.values()), 0.001], {w: x / 100 for w, x in own.items()}) for lang, own in WORDS.items()}
 
 
 def distance(shares: list[Column], reference: list[Column | float]) -> Column:
@@ -91,63 +103,112 @@ def among(words: Column | str, chosen: Iterable[str]) -> Column:
     return F.filter(words, lambda word: word.isin(list(chosen)))
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def without_classes(rows: DataFrame, text: Column) -> tuple[DataFrame, list[Column]]:
+    """``rows`` with ``text`` as __rest0 and what is left of it after each character class, and the lengths of these."""
+    rows = rows.withColumn("__rest0", text)
+    for i, (pattern, _) in enumerate(CLASSES.values()):  # each class is counted in what the ones before left
+        rows = rows.withColumn(f"__rest{i + 1}", F.regexp_replace(f"__rest{i}", pattern, ""))
+    return rows, [F.length(f"__rest{i}") for i in range(len(CLASSES) + 1)]
+
+
+def class_shares(lengths: list[Column]) -> list[Column]:
+    """Share of each character class, then of other characters, in a text."""
+    return [n / F.greatest(lengths[0], F.lit(1)) for n in (*(a - b for a, b in zip(lengths, lengths[1:])), lengths[-1])]
+
+
+def learn_references(docs: DataFrame, least_share: float = 0.02, blocks: int = 8) -> dict[str, Reference]:
+    """A reference for every language that has ``least_share`` of all characters in ``docs`` (text and lang).
+
+    A character class has its median share over the language's texts.  For
+    common words the texts are dealt into ``blocks`` by their content; a word
+    has its median share over these, so one text in many copies counts in one
+    block only.  A language with too little text to find ten such words, or
+    none at all, keeps its reference of ``PRINTED``, if there is one.  Null texts and rows
+    without a language are left out.
+
+    At most 1 / ``least_share`` languages pass through the driver, with under
+    1,000 words each.
+    """
+    named = docs.select("lang", "text").where("lang is not null and text is not null")
+    rows, lengths = without_classes(named, F.col("text"))
+    rows = rows.select("lang", computed(F.array(*lengths)).alias("lengths"))
+    lengths = [F.col("lengths")[i] for i in range(len(lengths))]
+    middle = [F.percentile_approx(F.when(lengths[0] >= LEAST_CHARS, share), 0.5, 1000).alias(f"share{i}") for i, share in enumerate(class_shares(lengths))]
+    found = rows.groupBy("lang").agg(F.sum(lengths[0]).alias("chars"), *middle)
+    found = found.withColumn("all_chars", F.sum("chars").over(Window.partitionBy()))  # one row a language
+    classes = {r["lang"]: [r[f"share{i}"] for i in range(len(middle))] for r in found.where(F.col("chars") >= least_share * F.col("all_chars")).collect()}
+    classes = {lang: [x / sum(own) for x in own] for lang, own in classes.items() if None not in own}
+
+    texts = named.where(F.col("lang").isin(list(classes)))
+    texts = texts.select("lang", computed(F.pmod(F.xxhash64("text"), F.lit(blocks))).alias("block"), F.split("text", WORD_BREAK).alias("words"))
+    counts = texts.select("lang", "block", F.explode("words").alias("word")).groupBy("lang", "block", "word").count()
+    totals = counts.groupBy("lang", "block").agg(F.sum("count").alias("total"))
+    often = counts.join(F.broadcast(totals), ["lang", "block"]).where(F.col("count") > 0.001 * F.col("total"))
+    shares = F.sort_array(F.collect_list(F.col("count") / F.col("total")), asc=False)
+    common = often.groupBy("lang", "word").agg(F.get(shares, F.lit(blocks // 2)).alias("share")).where("share is not null").collect()
+    learned = {}
+    for lang, own in classes.items():
+        best = sorted((-r["share"], r["word"]) for r in common if r["lang"] == lang and any(map(str.isalpha, r["word"])))[:COMMON]
+        if len(best) == COMMON:
+            learned[lang] = Reference(own, {word: -share for share, word in best})
+    return PRINTED | learned
+
+
+def measure(docs: DataFrame, references: dict[str, Reference]) -> DataFrame:
     """The counts, distances and verdicts of :func:`judge` as new columns, with the texts."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.withColumn("__words", F.array_remove(F.split(text, WORD_BREAK), ""))
     words = F.col("__words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    rows = rows.withColumns({"__rest0": text, "n_words": F.size(words).cast("long"), "__lines": lines})
+    rows = rows.withColumns({"n_words": F.size(words).cast("long"), "__lines": lines})
     rows = rows.withColumn("n_dup_lines", (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"))
-    for i, (pattern, _) in enumerate(CLASSES.values()):  # each class is counted in what the ones before left
-        rows = rows.withColumn(f"__rest{i + 1}", F.regexp_replace(f"__rest{i}", pattern, ""))
-    lengths = [F.length(f"__rest{i}") for i in range(len(CLASSES) + 1)]
-    counts = dict(zip(CLASSES, (a - b for a, b in zip(lengths, lengths[1:]))))
+    rows, lengths = without_classes(rows, text)
     rows = rows.withColumns(
         {
-            "word_chars": (lengths[0] - counts["space"]).cast("long"),
+            "word_chars": (lengths[0] - (lengths[1] - lengths[2])).cast("long"),
             "n_symbols": (F.length("__rest2") - F.length(F.regexp_replace("__rest2", r"[#*$%&|<>]++", ""))).cast("long"),
             "n_repeat_words": repeated_words(words),
         }
     )
-    total = F.greatest(lengths[0], F.lit(1))
-    rows = rows.withColumn("class_distance", distance([*(n / total for n in counts.values()), lengths[-1] / total], [*(share for _, share in CLASSES.values()), 0.001]))
 
-    common = sorted({w for own in WORDS.values() for w in own})
+    common = sorted({w for own in references.values() for w in own.words})
     rows = rows.withColumn("__common", among(words, common))
-    hits = F.array(*(F.struct(F.size(among("__common", own)).alias("n"), F.lit(lang).alias("lang")) for lang, own in WORDS.items()))
+    hits = F.array(*(F.struct(F.size(among("__common", own.words)).alias("n"), F.lit(lang).alias("lang")) for lang, own in references.items()))
     rows = rows.withColumn("__lang", F.array_max(hits)["lang"])
+    of_language = lambda value: F.create_map(*(F.lit(x) for lang, own in references.items() for x in (lang, value(own))))[F.col("__lang")]
+    rows = rows.withColumn("class_distance", distance(class_shares(lengths), [of_language(lambda own: own.classes[i]) for i in range(len(lengths))]))
+
     found = F.size("__common")
-    shares, reference = [], []
-    for i in range(10):
-        word = F.create_map(*(F.lit(x) for lang, own in WORDS.items() for x in (lang, list(own)[i])))[F.col("__lang")]
-        shares.append((found - F.size(F.array_remove("__common", word))) / F.greatest(F.col("n_words"), F.lit(1)))
-        reference.append(F.create_map(*(F.lit(x) for lang, own in WORDS.items() for x in (lang, list(own.values())[i] / 100)))[F.col("__lang")])
-    rows = rows.withColumns({f"__share{i}": x for i, x in enumerate(shares)} | {f"__reference{i}": x for i, x in enumerate(reference)})
-    shares, reference = ([F.col(f"__{name}{i}") for i in range(10)] for name in ("share", "reference"))
-    return rows.withColumn("word_distance", distance([*shares, 1 - reduce(add, shares)], [*reference, 1 - reduce(add, reference)]))
+    shares, reference = {}, {}
+    for i in range(COMMON):
+        word = of_language(lambda own: list(own.words)[i])
+        shares[f"__share{i}"] = (found - F.size(F.array_remove("__common", word))) / F.greatest(F.col("n_words"), F.lit(1))
+        reference[f"__reference{i}"] = of_language(lambda own: list(own.words.values())[i])
+    rows = rows.withColumns(shares | reference)
+    rows = rows.withColumns({"__shares": reduce(add, map(F.col, shares)), "__references": reduce(add, map(F.col, reference)), "__most_if_fewer": of_language(lambda own: own.most_if_fewer)})
+    return rows.withColumn("word_distance", distance([*map(F.col, shares), 1 - F.col("__shares")], [*map(F.col, reference), 1 - F.col("__references")]))
 
 
-def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def judge(docs: DataFrame, keep: list[str] | None = None, references: dict[str, Reference] = PRINTED) -> DataFrame:
     """The columns ``keep`` (by default doc_id) of every row of ``docs`` with its counts and verdict.
 
     New columns: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (under 50 words, or over half of them in repeated windows),
     kept, class_distance and word_distance.  ``kept`` is false if base_failed
     is true or a distance is above its bound in a text long enough to tell.
-    The word test is left out for texts in a named language without a
+    ``references`` has ordinary prose by language, as :func:`learn_references`
+    gives it.  The word test is left out for texts in a named language without a
     reference.  A null text counts as empty.  Columns of ``docs`` with a new
     column's name are dropped.  An empty table gives no rows.
     """
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance"]
     keep = [c for c in keep or ["doc_id"] if c not in new]
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    rows = measure(docs.select(*dict.fromkeys([*keep, "text"]), lang.alias("__named")))
+    rows = measure(docs.select(*dict.fromkeys([*keep, "text"]), lang.alias("__named")), references)
     failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
     odd_letters = (F.length("text") >= LEAST_CHARS) & (F.col("class_distance") > MOST_CLASS_DISTANCE)
-    known = F.coalesce(F.col("__named").isin(list(WORDS)), F.lit(True))
-    share, reference = (reduce(add, (F.col(f"__{name}{i}") for i in range(10))) for name in ("share", "reference"))
-    most = F.when(share < reference, F.create_map(*(F.lit(x) for pair in MOST_IF_FEWER.items() for x in pair))[F.col("__lang")]).otherwise(MOST_WORD_DISTANCE)
+    known = F.coalesce(F.col("__named").isin(list(references)), F.lit(True))
+    most = F.when(F.col("__shares") < F.col("__references"), F.col("__most_if_fewer")).otherwise(MOST_WORD_DISTANCE)
     odd_words = known & (F.col("n_words") >= LEAST_WORDS) & (F.col("word_distance") > most)
     rows = rows.withColumn("base_failed", failed)
     rows = rows.withColumn("kept", computed(~(failed | F.coalesce(odd_letters, F.lit(False)) | odd_words)))

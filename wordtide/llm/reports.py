@@ -63,7 +63,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every document and whether it reads like ordinary prose."""
-    return rules.judge(documents(spark, tables_dir))
+    docs = documents(spark, tables_dir)
+    return rules.judge(docs, references=rules.learn_references(docs))
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
