@@ -17,7 +17,8 @@ from wordtide.sources.tables import documents
 def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like ordinary prose."""
     rows = docs.select(F.struct("*").alias("document"), "text", "lang")
-    return quality_rules.judge(rows, keep=["document"]).where("kept").select("document.*")
+    references = quality_rules.learn_references(docs)
+    return quality_rules.judge(rows, keep=["document"], references=references).where("kept").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
