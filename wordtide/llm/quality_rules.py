@@ -37,7 +37,8 @@ WORDS = {
     "es": {"de": 5.5, "la": 3.6, "que": 2.9, "el": 2.8, "en": 2.5, "y": 2.5, "a": 1.9, "los": 1.6, "se": 1.1, "del": 1.1},
     "fr": {"de": 4.6, "la": 2.7, "le": 2.1, "et": 2.0, "les": 1.7, "des": 1.6, "en": 1.3, "un": 1.1, "du": 1.0, "une": 0.9},
 }
-COMMON = 10
+# Common words are short, so longer ones are only counted together when references are learned.
+COMMON, SHORT = 10, 4
 MOST_CLASS_DISTANCE, LEAST_CHARS = 0.30, 200
 MOST_WORD_DISTANCE, LEAST_WORDS = 0.40, 100
 
@@ -120,11 +121,12 @@ def learn_references(docs: DataFrame, least_share: float = 0.02, blocks: int = 8
     """A reference for every language that has ``least_share`` of all characters in ``docs`` (text and lang).
 
     A character class has its median share over the language's texts.  For
-    common words the texts are dealt into ``blocks`` by their content; a word
-    has its median share over these, so one text in many copies counts in one
-    block only.  A language with too little text to find ten such words, or
-    none at all, keeps its reference of ``PRINTED``, if there is one.  Null texts and rows
-    without a language are left out.
+    common words, those of up to four characters, the texts are dealt into
+    ``blocks`` by their content; a word has its median share over these, so one
+    text in many copies counts in one block only.  A language with too little
+    text to find ten such words, or none at all, keeps its reference of
+    ``PRINTED``, if there is one.  Null texts and rows without a language are
+    left out.
 
     At most 1 / ``least_share`` languages pass through the driver, with under
     1,000 words each.
@@ -141,14 +143,15 @@ def learn_references(docs: DataFrame, least_share: float = 0.02, blocks: int = 8
 
     texts = named.where(F.col("lang").isin(list(classes)))
     texts = texts.select("lang", computed(F.pmod(F.xxhash64("text"), F.lit(blocks))).alias("block"), F.split("text", WORD_BREAK).alias("words"))
-    counts = texts.select("lang", "block", F.explode("words").alias("word")).groupBy("lang", "block", "word").count()
+    words = texts.select("lang", "block", F.explode("words").alias("word"))
+    counts = words.groupBy("lang", "block", F.when(F.length("word") <= SHORT, F.col("word")).alias("word")).count()
     totals = counts.groupBy("lang", "block").agg(F.sum("count").alias("total"))
     often = counts.join(F.broadcast(totals), ["lang", "block"]).where(F.col("count") > 0.001 * F.col("total"))
     shares = F.sort_array(F.collect_list(F.col("count") / F.col("total")), asc=False)
     common = often.groupBy("lang", "word").agg(F.get(shares, F.lit(blocks // 2)).alias("share")).where("share is not null").collect()
     learned = {}
     for lang, own in classes.items():
-        best = sorted((-r["share"], r["word"]) for r in common if r["lang"] == lang and any(map(str.isalpha, r["word"])))[:COMMON]
+        best = sorted((-r["share"], r["word"]) for r in common if r["lang"] == lang and any(map(str.isalpha, r["word"] or "")))[:COMMON]
         if len(best) == COMMON:
             learned[lang] = Reference(own, {word: -share for share, word in best})
     return PRINTED | learned
@@ -174,7 +177,7 @@ def measure(docs: DataFrame, references: dict[str, Reference]) -> DataFrame:
     common = sorted({w for own in references.values() for w in own.words})
     rows = rows.withColumn("__common", among(words, common))
     hits = F.array(*(F.struct(F.size(among("__common", own.words)).alias("n"), F.lit(lang).alias("lang")) for lang, own in references.items()))
-    rows = rows.withColumn("__lang", F.array_max(hits)["lang"])
+    rows = rows.withColumn("__lang", computed(F.array_max(hits)["lang"]))
     of_language = lambda value: F.create_map(*(F.lit(x) for lang, own in references.items() for x in (lang, value(own))))[F.col("__lang")]
     rows = rows.withColumn("class_distance", distance(class_shares(lengths), [of_language(lambda own: own.classes[i]) for i in range(len(lengths))]))
 
