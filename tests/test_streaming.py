@@ -107,6 +107,15 @@ def test_late_copies_count_by_feed(spark, tmp_path):
     assert [(feed, word, n) for feed, *_, word, n in got] == [(1, "a", 4), (1, "b", 2), (1, "c", 1), (1, "c", 1), (2, "a", 2), (2, "simple", 2)]
 
 
+@pytest.mark.parametrize("cuts", [[], [4], [1, 2, 3, 4, 5, 6, 7]])
+def test_late_lines_count_once(spark, tmp_path, cuts):
+    """A line that comes hours late counts; its copies and those of earlier lines don't."""
+    rows = [*LATE_COPIES, (5, 1, 2_000, None, "b late"), (5, 1, 2_000, None, "b late")]
+    got = stepwise(spark, stream_jobs.deduplicated_windowed_word_count, rows, cuts, tmp_path)
+    counts = [(round((start - BASE.replace(tzinfo=start.tzinfo)).total_seconds()), word, n) for start, _, word, n in got]
+    assert sorted(counts) == [(0, "a", 3), (0, "b", 2), (0, "late", 1), (0, "simple", 1), (28_800, "c", 1), (28_860, "c", 1)]
+
+
 def test_hourly_words_from_a_small_sketch(spark, tmp_path):
     """With far more words than the sketch tracks, estimates stay within the stated error."""
     rare = [" ".join(f"r{i}-{j}" for j in range(400)) for i in range(40)]

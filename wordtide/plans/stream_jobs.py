@@ -37,7 +37,7 @@ from wordtide.streaming.in_order import InOrder
 from wordtide.streaming.repeats import repeat_step
 from wordtide.streaming.runner import run_to_end
 from wordtide.streaming.sources import closing_stream, table_stream, with_weight, write_closing_row
-from wordtide.streaming.windows import print_line, summed_windows, window_additions_step, windowed_array_counts, windowed_stream_counts
+from wordtide.streaming.windows import print_line, read_windows, window_additions_step, windowed_array_counts
 
 ARRIVAL_WINDOW = "3 seconds"
 EVENT_WINDOW = "2 seconds"
@@ -99,7 +99,6 @@ def windowed_feed_counts(
     keys: tuple[str, ...] = (),
     size: str = ARRIVAL_WINDOW,
     excluded: str = DEFAULT_EXCLUDED_LINE,
-    delay: str = ARRIVAL_DELAY,
     deduplicate: bool = False,
     text_lines: bool = False,
     output: str | None = None,
@@ -110,8 +109,7 @@ def windowed_feed_counts(
     """Arrival-window word counts of the feed at ``feed_path``, flushed at end of input.
 
     Every delivered line counts in its window, however late it is read.  With
-    ``deduplicate``, copies that come within ``delay`` count once, and lines
-    later than that are left out.
+    ``deduplicate``, copies of a line count once.
     ``work_dir`` holds the checkpoint; running again with the same folder
     resumes where the last run stopped.  With ``flush`` false the run stops
     without closing the open windows, so a later run can continue them.
@@ -119,20 +117,11 @@ def windowed_feed_counts(
     """
     run = _Run(spark, job, output, work_dir)
     schema = ", ".join([f"{k} bigint" for k in keys] + [WINDOW_COUNT_SCHEMA])
-    if not deduplicate:
-        count = window_additions_step(run.table, run.text if text_lines else None, size, keys)
-        step = lambda lines, batch_id, last=False: count(exclude_line(lines, excluded), batch_id, last)
-        _start_in_order(run, feed_path, step, files_per_batch, flush)
-        return summed_windows(read_batches(spark, run.table, schema), keys)
-    data, control = _feed_lines(spark, run, feed_path, files_per_batch)
-    cols = [*keys, "seq", "arrived_at", "text", "weight"]
-    lines = exclude_line(data, excluded).select(*cols).unionByName(control.select(*cols))
-    lines = lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
-    counts = windowed_stream_counts(lines, "arrived_at", size, delay, keys=keys, watermarked=True)
-    if text_lines:
-        counts = counts.withColumn("line", print_line())
-    run_to_end(run.start(counts, batch_writer(run.table, run.text if text_lines else None)), _feed_closing(run) if flush else None)
-    return read_batches(spark, run.table, schema)
+    delivered = os.path.join(run.root, "delivered") if deduplicate else None
+    count = window_additions_step(run.table, run.text if text_lines else None, size, keys, delivered)
+    step = lambda lines, batch_id, last=False: count(exclude_line(lines, excluded), batch_id, last)
+    _start_in_order(run, feed_path, step, files_per_batch, flush)
+    return read_windows(spark, run.table, schema, keys)
 
 
 def feed_windowed_word_count(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:

@@ -9,20 +9,27 @@ pushed beneath the watermark and hide it.
 
 A watermark drops what comes after its window closed.  Where every line must
 count, however late, :func:`window_additions_step` writes the counts of each
-batch as additions to their windows instead, and readers sum them.
+batch as additions to their windows instead, and :func:`read_windows` sums them.
+
+Short windows hold few words twice, so their tokens take far more room than
+their lines.  The lines of a window are therefore brought together first and
+cut into words where they are counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.counts import windowed_word_counts
+from wordtide.operators.counts import windowed_word_counts, word_counts
 from wordtide.operators.tokens import explode_lines, tokenize
 from wordtide.sinks.batches import BATCH_COL, read_updates, write_batch
 
+BUSY_WINDOW = 100_000  # lines
+MOST_REOPENED = 100_000  # windows that every task can hold a list of
+
 
 def windowed_stream_counts(
     lines: DataFrame,
@@ -59,22 +66,65 @@ def summed_windows(additions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return additions.groupBy(*keys, "window_start", "window_end", "word").agg(F.sum("frequency").alias("frequency"))
 
 
-def window_additions_step(table: str, text: str | None, size: str, keys: Sequence[str] = ()) -> Callable[..., None]:
+def read_windows(spark: SparkSession, table: str, schema: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The word counts of all windows that :func:`window_additions_step` wrote to ``table``.
+
+    One batch writes most windows whole.  Only those that more batches added to are summed, while they are few.
+    """
+    additions = read_updates(spark, table)
+    if additions is None:
+        return spark.createDataFrame([], schema)
+    batches = additions.groupBy("window_start").agg(F.min(BATCH_COL).alias("first"), F.max(BATCH_COL).alias("last"))
+    reopened = batches.where("first < last").select("window_start")
+    rows = additions.drop(BATCH_COL)
+    if reopened.limit(MOST_REOPENED + 1).count() > MOST_REOPENED:
+        return summed_windows(rows, keys)
+    reopened = F.broadcast(reopened)
+    sums = summed_windows(rows.join(reopened, "window_start", "left_semi"), keys)
+    return rows.join(reopened, "window_start", "left_anti").unionByName(sums)
+
+
+def gather_windows(lines: DataFrame, size: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``lines`` with the ``window_start`` of their arrival, those of each window and ``keys`` in one partition.
+
+    If a window has more lines than one task should take, all stay where they are.
+    """
+    lines = lines.withColumn("window_start", F.window("arrived_at", size)["start"])
+    busiest = lines.groupBy(*keys, "window_start").count().agg(F.max("count")).first()[0] or 0
+    return lines if busiest > BUSY_WINDOW else lines.repartition(*keys, "window_start")
+
+
+def window_additions_step(
+    table: str, text: str | None, size: str, keys: Sequence[str] = (), delivered: str | None = None
+) -> Callable[..., None]:
     """A step that writes what each batch of lines adds to the word counts of its arrival windows to ``table``.
 
     With ``text``, it also writes a printed line for each count as it then
     stands.  A window that late lines add to is printed once more with its new
     counts.  For that, only counts as old as the latest lines are read again.
+
+    With ``delivered``, a table of the lines counted so far, copies of a line
+    count once, however late they come.  A copy has the ``seq`` and the arrival time of its line.
     """
 
     def step(lines: DataFrame, batch_id: int, last: bool = False) -> None:
-        added = windowed_word_counts(tokenize(lines, keep=[*keys, "arrived_at"]), "arrived_at", size, keys=keys)
+        if delivered is None:
+            gathered = gather_windows(lines.select(*keys, "arrived_at", "text"), size, keys)
+        else:
+            gathered = first_copies(gather_windows(with_delivered(lines, delivered, batch_id, keys), size, keys), keys)
+        counts = word_counts(tokenize(gathered, keep=[*keys, "window_start"]), [*keys, "window_start"])
+        window_end = (F.col("window_start") + F.expr(f"interval {size}")).alias("window_end")
+        write(counts.select(*keys, "window_start", window_end, "word", "frequency"), batch_id)
+        if delivered is not None:
+            write_batch(lines.select("seq", "arrived_at", *keys), delivered, batch_id)
+
+    def write(added: DataFrame, batch_id: int) -> None:
         if text is None:
             write_batch(added, table, batch_id)
             return
         added = added.persist()
         try:
-            counts, before = added, read_updates(lines.sparkSession, table)
+            counts, before = added, read_updates(added.sparkSession, table)
             oldest = added.agg(F.min("window_start")).first()[0]
             if before is not None and oldest is not None:
                 before = before.where((F.col("window_start") >= F.lit(oldest)) & (F.col(BATCH_COL) < batch_id)).select(added.columns)
@@ -86,3 +136,19 @@ def window_additions_step(table: str, text: str | None, size: str, keys: Sequenc
             added.unpersist()
 
     return step
+
+
+def with_delivered(lines: DataFrame, delivered: str, batch_id: int, keys: Sequence[str] = ()) -> DataFrame:
+    """``lines``, and without text those in ``delivered`` by earlier batches that they may be copies of."""
+    lines = lines.select(*keys, "seq", "arrived_at", "text", F.lit(False).alias("counted"))
+    before, oldest = read_updates(lines.sparkSession, delivered), lines.agg(F.min("arrived_at")).first()[0]
+    if before is None or oldest is None:
+        return lines
+    before = before.where((F.col("arrived_at") >= F.lit(oldest)) & (F.col(BATCH_COL) < batch_id)).drop(BATCH_COL)
+    return lines.unionByName(before.withColumn("counted", F.lit(True)), allowMissingColumns=True)
+
+
+def first_copies(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row for each ``seq`` of a window that has not been counted."""
+    copies = lines.groupBy(*keys, "window_start", "seq").agg(F.max("text").alias("text"), F.bool_or("counted").alias("counted"))
+    return copies.where(~F.col("counted"))
