@@ -5,9 +5,12 @@ import time
 
 import pytest
 
+from wordtide.operators.counts import word_counts
+from wordtide.operators.tokens import tokenize
 from wordtide.plans import live_text, stream_jobs
 from wordtide.sinks.batches import read_batches, read_text_batches, write_batch
 from wordtide.sources.tables import LINE_FEED_SCHEMA
+from wordtide.streaming import windows
 from wordtide.streaming.event_time import DROPPED_SCHEMA
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -116,6 +119,21 @@ def test_late_lines_count_once(spark, tmp_path, cuts):
     assert sorted(counts) == [(0, "a", 3), (0, "b", 2), (0, "late", 1), (0, "simple", 1), (28_800, "c", 1), (28_860, "c", 1)]
 
 
+def test_words_are_counted_where_their_windows_were_gathered(spark, monkeypatch):
+    lines = spark.createDataFrame(feed_rows([(i, i % 2, i, None, "a b a") for i in range(9)]), LINE_FEED_SCHEMA)
+
+    def counted():
+        gathered = windows.gather_windows(lines, "3 seconds", ["feed_id"])
+        counts = word_counts(tokenize(gathered, keep=["feed_id", "window_start"]), ["feed_id", "window_start"])
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        return "Exchange" in plan.split("Generate")[0], sorted((r["feed_id"], r["word"], r["frequency"]) for r in counts.collect())
+
+    expected = [(0, "a", 10), (0, "b", 5), (1, "a", 8), (1, "b", 4)]
+    assert counted() == (False, expected)
+    monkeypatch.setattr(windows, "BUSY_WINDOW", 4)
+    assert counted() == (True, expected)
+
+
 def test_hourly_words_from_a_small_sketch(spark, tmp_path):
     """With far more words than the sketch tracks, estimates stay within the stated error."""
     rare = [" ".join(f"r{i}-{j}" for j in range(400)) for i in range(40)]
