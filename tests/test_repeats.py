@@ -5,6 +5,7 @@ import pytest
 
 from wordtide.operators.repeats import repeat_gaps
 from wordtide.operators.tokens import drop_blank, tokenize
+from wordtide.streaming.windows import gather_windows
 from tests.test_text import java_split
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -59,3 +60,15 @@ def test_repeat_intervals_random_against_brute_force(spark):
     want = brute_force(lines)
     assert gaps(spark, lines, 1) == want
     assert gaps(spark, lines, 7) == want
+
+
+def test_only_first_sightings_move_again(spark):
+    """Lines that were gathered by hour aren't moved again as tokens, save the first of each word and hour."""
+    times = [0, 5, 3_599, 3_600, 9_000]
+    lines = spark.createDataFrame([(i, dt.datetime.fromtimestamp(t, dt.timezone.utc), "a b a") for i, t in enumerate(times)], "seq long, arrived_at timestamp, text string")
+    tokens = tokenize(gather_windows(lines, "1 hour"), keep=["seq", "arrived_at", "window_start"], pos="pos")
+    gaps = repeat_gaps(tokens, "arrived_at", bucket="window_start")
+    assert gaps._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(word") == 1
+    got = sorted((r["word"], r["seq"], r["pos"], r["gap_seconds"]) for r in gaps.collect())
+    since = [5, 3_594, 1, 5_400]
+    assert got == sorted([("a", i, 2, 0) for i in range(5)] + [(w, i, p, s) for i, s in enumerate(since, 1) for w, p in (("a", 0), ("b", 1))])

@@ -6,9 +6,8 @@ sighting of a word in one task; a word holding a third of all tokens would
 then be one straggler task.  Here time is first cut into buckets, and the
 window runs per (word, bucket), which spreads a hot word over as many tasks as
 it has buckets.  Only the first sighting of each (word, bucket) needs the last
-sighting of the word's previous non-empty bucket; that carry comes from a much
-smaller frame with one row per (word, bucket).  The result is exact whatever
-the bucket size.
+sighting of the word's previous non-empty bucket, so only these, one row per
+(word, bucket), move a second time.  The result is exact whatever the bucket size.
 """
 
 from __future__ import annotations
@@ -30,25 +29,29 @@ def repeat_gaps(
     keys: Sequence[str] = ("word",),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     seen: DataFrame | None = None,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Rows of ``tokens`` that repeat an earlier token with the same ``keys``, plus ``gap_seconds``.
 
     Sightings are ordered by ``time_col``, then by ``tiebreak``.
     ``gap_seconds`` is the difference of the two times, each truncated to
     milliseconds, divided by 1000 and truncated.  First sightings give no row, unless ``seen`` (``keys``, last_ms)
-    has an earlier one.
+    has earlier ones.  ``bucket`` names a column with the start of each token's time bucket, if there is one.
     """
     keys = list(keys)
     order = [time_col, *tiebreak]
     t = tokens.withColumn("_ms", epoch_millis(time_col))
-    t = t.withColumn("_bucket", F.floor(F.col("_ms") / F.lit(bucket_seconds * 1000)).cast("bigint"))
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    # Last sighting in the same keys' previous non-empty bucket; its times are all earlier.
-    carry = t.groupBy(*keys, "_bucket").agg(F.max("_ms").alias("_last_ms"))
-    if seen is not None:  # a bucket before all others
-        carry = carry.unionByName(seen.select(*keys, F.lit(None).cast("bigint").alias("_bucket"), F.col("last_ms").alias("_last_ms")))
-    carry = carry.select(*keys, "_bucket", F.lag("_last_ms").over(by_bucket).alias("_carry_ms"))
-    t = t.withColumn("_prev_ms", F.lag("_ms").over(in_bucket)).join(carry, [*keys, "_bucket"])
-    previous = F.coalesce("_prev_ms", "_carry_ms")
-    return t.where(previous.isNotNull()).select(*tokens.columns, whole_seconds_between(F.col("_ms"), previous).alias("gap_seconds"))
+    if bucket is None:
+        bucket = "_bucket"
+        t = t.withColumn(bucket, F.floor(F.col("_ms") / F.lit(bucket_seconds * 1000)).cast("bigint"))
+    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    t = t.withColumn("_before_ms", F.lag("_ms").over(within)).withColumn("_last_ms", F.last("_ms").over(whole))
+    firsts = t.where(F.col("_before_ms").isNull()).drop("_before_ms")
+    if seen is not None:  # in a bucket before all others
+        firsts = firsts.unionByName(seen.select(*keys, F.col("last_ms").alias("_last_ms")), allowMissingColumns=True)
+    # The last sighting in the previous non-empty bucket of the same keys; its times are all earlier.
+    firsts = firsts.withColumn("_before_ms", F.lag("_last_ms").over(Window.partitionBy(*keys).orderBy(bucket, "_last_ms")))
+    gap = whole_seconds_between(F.col("_ms"), F.col("_before_ms")).alias("gap_seconds")
+    repeats = [rows.where("_before_ms is not null and _ms is not null").select(*tokens.columns, gap) for rows in (t, firsts)]
+    return repeats[0].unionByName(repeats[1])

@@ -1,7 +1,8 @@
 """Streaming repeat intervals: each word's last sighting kept between micro-batches.
 
 Within a batch the gaps come from :func:`wordtide.operators.repeats.repeat_gaps`,
-which spreads a hot word over many tasks.  A word's first sighting in a batch is
+which spreads a hot word over many tasks.  The lines of some hours are brought
+together before they are cut into words, as tokens take far more room.  A word's first sighting in a batch is
 measured against a table of last sightings.  Each batch adds the words it saw to
 that table; every ``MERGE_EVERY`` batches the whole table is written anew, so
 reading it never takes more than that many folders.  Sightings never expire: a
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from wordtide.operators.repeats import repeat_gaps
 from wordtide.operators.tokens import drop_blank, tokenize
 from wordtide.sinks.batches import read_batches, write_batch
+from wordtide.streaming.windows import gather_windows
 
 MERGE_EVERY = 20
 
@@ -42,9 +44,9 @@ def repeat_step(
         schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["last_ms bigint"])
         merged = max(batch_id - 1, 0) // MERGE_EVERY * MERGE_EVERY
         seen = read_batches(lines.sparkSession, table, schema, range(merged, batch_id))
-        seen = seen.groupBy(*keys).agg(F.max("last_ms").alias("last_ms"))
-
-        gaps = repeat_gaps(tokens, "arrived_at", keys=keys, seen=seen)
+        gathered = gather_windows(drop_blank(lines), "6 hours" if line_keys else "1 hour", line_keys)
+        gathered = tokenize(gathered, keep=[*line_keys, "seq", "arrived_at", "window_start"], pos="pos")
+        gaps = repeat_gaps(gathered, "arrived_at", keys=keys, seen=seen, bucket="window_start")
         emit(gaps.select(*keys, "seq", "pos", F.greatest("gap_seconds", F.lit(0)).alias("gap_seconds")), batch_id)
 
         latest = tokens.select(*keys, F.unix_millis("arrived_at").alias("last_ms"))

@@ -27,7 +27,7 @@ from wordtide.operators.counts import windowed_word_counts, word_counts
 from wordtide.operators.tokens import explode_lines, tokenize
 from wordtide.sinks.batches import BATCH_COL, read_updates, write_batch
 
-BUSY_WINDOW = 100_000  # lines
+BUSY_WINDOW = 250_000  # lines
 MOST_REOPENED = 100_000  # windows that every task can hold a list of
 
 
