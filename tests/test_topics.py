@@ -24,3 +24,10 @@ def test_topics_follow_the_subject_of_each_feed(spark):
     found = {(r["feed_id"], r["day"].day): (r["share"], r["change"]) for r in shares.where(shares.topic == at_sea).collect()}
     assert all(found[key][0] > 0.9 for key in ((1, 1), (1, 2), (3, 1))) and all(found[key][0] < 0.1 for key in ((2, 1), (2, 2), (3, 2)))
     assert found[3, 1][1] is None and found[3, 2][1] < -0.8 and abs(found[1, 2][1]) < 0.1
+
+
+def test_words_of_a_line_are_found_once(spark):
+    rows = [(1, 1, dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc), text) for text in ("12 .", None, "")]
+    episodes = topics.feed_episodes(spark.createDataFrame(rows, "seq long, feed_id long, arrived_at timestamp, text string"))
+    assert episodes._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert episodes.count() == 0

@@ -27,8 +27,10 @@ def feed_episodes(feed: DataFrame, minutes: int = 15) -> DataFrame:
     lines = distinct_deliveries(feed.select("seq", "feed_id", "arrived_at", "text"))
     words = F.transform(F.split("text", SEPARATOR_CLASS), lambda w: F.lower(F.regexp_replace(w, TRAILING_MARKS, "")))
     words = F.filter(words, lambda w: w.rlike(TOPIC_WORD))
-    kept = lines.select("feed_id", floor_time("arrived_at", 60 * minutes).alias("start"), words.alias("words")).where(F.size("words") > 0)
-    return kept.groupBy("feed_id", "start").agg(F.flatten(F.collect_list("words")).alias("words")).withColumn("day", utc_date("start"))
+    kept = lines.select("feed_id", floor_time("arrived_at", 60 * minutes).alias("start"), words.alias("words"))
+    # A filter on the words of a line would find them a second time.
+    episodes = kept.groupBy("feed_id", "start").agg(F.flatten(F.collect_list("words")).alias("words")).where(F.size("words") > 0)
+    return episodes.withColumn("day", utc_date("start"))
 
 
 def learn_topics(episodes: DataFrame, topics: int = 10, vocabulary: int = 20_000, most: float = 0.5, passes: int = 20, list_size: int = 10) -> tuple[DataFrame, DataFrame]:
