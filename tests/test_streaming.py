@@ -134,6 +134,16 @@ def test_words_are_counted_where_their_windows_were_gathered(spark, monkeypatch)
     assert counted() == (True, expected)
 
 
+def test_much_text_is_dealt_to_more_tasks(spark, monkeypatch):
+    """Each task has few enough words to count them in memory."""
+    lines = spark.createDataFrame(feed_rows([(i, i % 2, i * 3000, None, "a b a") for i in range(90)] + [(90, 1, 0, None, None)]), LINE_FEED_SCHEMA)
+    few = windows.gather_windows(lines, "3 seconds", ["feed_id"])
+    monkeypatch.setattr(windows, "TASK_TEXT", 10)
+    many = windows.gather_windows(lines, "3 seconds", ["feed_id"])
+    assert few.rdd.getNumPartitions() <= 8 and many.rdd.getNumPartitions() == 46
+    assert sorted(few.collect(), key=str) == sorted(many.collect(), key=str)
+
+
 def test_hourly_words_from_a_small_sketch(spark, tmp_path):
     """With far more words than the sketch tracks, estimates stay within the stated error."""
     rare = [" ".join(f"r{i}-{j}" for j in range(400)) for i in range(40)]

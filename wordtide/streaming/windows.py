@@ -28,6 +28,7 @@ from wordtide.operators.tokens import explode_lines, tokenize
 from wordtide.sinks.batches import BATCH_COL, read_updates, write_batch
 
 BUSY_WINDOW = 250_000  # lines
+TASK_TEXT = 8 << 20  # bytes; its words take some twenty times as much memory while they are counted
 MOST_REOPENED = 100_000  # windows that every task can hold a list of
 
 
@@ -88,10 +89,18 @@ def gather_windows(lines: DataFrame, size: str, keys: Sequence[str] = ()) -> Dat
     """``lines`` with the ``window_start`` of their arrival, those of each window and ``keys`` in one partition.
 
     If a window has more lines than one task should take, all stay where they are.
+    Much text is dealt to as many partitions as it needs for the words of each to be counted in memory.
+    Spark would choose fewer, by the size of the lines, and write words to disk while it counts them.
     """
     lines = lines.withColumn("window_start", F.window("arrived_at", size)["start"])
-    busiest = lines.groupBy(*keys, "window_start").count().agg(F.max("count")).first()[0] or 0
-    return lines if busiest > BUSY_WINDOW else lines.repartition(*keys, "window_start")
+    sizes = lines.groupBy(*keys, "window_start").agg(F.count("*").alias("lines"), F.sum(F.octet_length("text")).alias("text"))
+    busiest, text = sizes.agg(F.max("lines"), F.sum("text")).first()
+    if (busiest or 0) > BUSY_WINDOW:
+        return lines
+    tasks = (text or 0) // TASK_TEXT + 1
+    if tasks <= lines.sparkSession.sparkContext.defaultParallelism:
+        return lines.repartition(*keys, "window_start")
+    return lines.repartition(tasks, *keys, "window_start")
 
 
 def window_additions_step(
