@@ -1,10 +1,13 @@
 import datetime as dt
 import random
+import re
 
 import pytest
 
 from wordtide.operators.repeats import repeat_gaps
 from wordtide.operators.tokens import drop_blank, tokenize
+from wordtide.plans.repeat_reports import repeat_interval_history
+from wordtide.sources.tables import LINE_FEED_SCHEMA
 from wordtide.streaming.windows import gather_windows
 from tests.test_text import java_split
 
@@ -72,3 +75,24 @@ def test_only_first_sightings_move_again(spark):
     got = sorted((r["word"], r["seq"], r["pos"], r["gap_seconds"]) for r in gaps.collect())
     since = [5, 3_594, 1, 5_400]
     assert got == sorted([("a", i, 2, 0) for i in range(5)] + [(w, i, p, s) for i, s in enumerate(since, 1) for w, p in (("a", 0), ("b", 1))])
+
+
+def test_history_moves_lines_instead_of_words(spark, tmp_path):
+    """Only the first sighting of each word in a stretch of time moves as a word; odd lines and copies change nothing."""
+    lines = [(i, 1_800_000 * i, "a b a") for i in range(9)]
+    lines += [(20, 500, None), (21, 500, " \t "), (22, 700, " a"), (23, 90_000_000, "a c"), (24, 90_000_000, "c")]
+    rows = [(s, None if s % 2 else 1, BASE, BASE + dt.timedelta(milliseconds=ms), t) for s, ms, t in lines]
+    rows += [rows[3], rows[3], (25, 1, BASE, None, "a b")]
+    spark.createDataFrame(rows, LINE_FEED_SCHEMA).write.parquet(str(tmp_path / "line_feed.parquet"))
+    gaps = repeat_interval_history(spark, str(tmp_path))
+    assert sorted((r.seq, r.pos, r.word, r.gap_seconds) for r in gaps.collect()) == brute_force(lines)
+    plan = repeat_interval_history(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange hashpartitioning\((.+?)#\d+L?, \d+\)", plan)) == {"window_start", "word"}
+
+
+@pytest.mark.parametrize("text_bytes, windows", [(2_000, 1), (1_500_000, 4)])
+def test_windows_are_joined_while_they_are_small(spark, text_bytes, windows):
+    times = [BASE + dt.timedelta(hours=h) for h in range(4)]
+    lines = spark.createDataFrame([(t, "x" * text_bytes) for t in times], "arrived_at timestamp, text string")
+    assert gather_windows(lines, "1 hour").select("window_start").distinct().count() == 4
+    assert gather_windows(lines, "1 hour", join=True).select("window_start").distinct().count() == windows

repeat_interval_history: bring lines together by time before cutting them into words

Symptom: repeat_interval_history shuffled many times its input. Every word of the feed moved, twice, and most moved again as the first sighting of its minute.
Evidence: Over 626,262 lines (0.05 GB) it wrote 880 MB of shuffle data and took 1212 CPU seconds a GB. Two stages each wrote the same 268 MB of words, a third wrote 275 MB of first sightings.
Fix: Lines are dealt by time of sending, in windows as long as fit a task, and copies are dropped where they meet. Words are cut and sorted there; only the first sighting of each word in a window moves. If ten minutes have too many lines for one task, words move as before. Window sizes come from a second scan of the feed.
Effect: at 1 GB of input CPU 1163 -> 980 s, shuffle 9.24 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.94 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6036 -> 4907 s, shuffle 52.37 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 5.71 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 369 -> 344 MB; with hot keys, at 1 GB of input CPU 1224 -> 958 s, shuffle 9.24 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.94 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,6 +14,7 @@ from wordtide.operators.dedup import distinct_deliveries
 from wordtide.operators.repeats import repeat_gaps
 from wordtide.operators.tokens import drop_blank, tokenize
 from wordtide.sources import tables
+from wordtide.streaming.windows import gather_windows
 
 # Quantile sketch accuracy: the rank error is at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -30,11 +31,17 @@ def arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_interval_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each repeat of a word in sender event time over distinct deliveries with a sent_at."""
+    """Each repeat of a word in sender event time over distinct deliveries with a sent_at.
+
+    Lines take far less room than their words, so they are brought together by time before they are cut.  Copies of a
+    line have its sent_at and meet there too.
+    """
     feed = tables.line_feed(spark, tables_dir).select("seq", "sent_at", "text")
-    feed = drop_blank(distinct_deliveries(feed).where(F.col("sent_at").isNotNull()))
-    tokens = tokenize(feed, keep=["seq", "sent_at"], pos="pos")
-    return repeat_gaps(tokens, "sent_at").select("seq", "pos", "word", "sent_at", "gap_seconds")
+    feed = drop_blank(feed.where(F.col("sent_at").isNotNull()))
+    feed = distinct_deliveries(gather_windows(feed, "10 minutes", time_col="sent_at", join=True))
+    tokens = tokenize(feed, keep=["seq", "sent_at", "window_start"], pos="pos")
+    gaps = repeat_gaps(tokens, "sent_at", bucket="window_start")
+    return gaps.select("seq", "pos", "word", "sent_at", "gap_seconds")
 
 
 def repeat_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

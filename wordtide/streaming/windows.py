@@ -29,6 +29,7 @@ from wordtide.sinks.batches import BATCH_COL, read_updates, write_batch
 
 BUSY_WINDOW = 250_000  # lines
 TASK_TEXT = 8 << 20  # bytes; its words take some twenty times as much memory while they are counted
+SORTED_TEXT = 2 << 20  # bytes in a task or joined window whose words are sorted, which takes more memory than counting
 MOST_REOPENED = 100_000  # windows that every task can hold a list of
 
 
@@ -85,22 +86,31 @@ def read_windows(spark: SparkSession, table: str, schema: str, keys: Sequence[st
     return rows.join(reopened, "window_start", "left_anti").unionByName(sums)
 
 
-def gather_windows(lines: DataFrame, size: str, keys: Sequence[str] = ()) -> DataFrame:
-    """``lines`` with the ``window_start`` of their arrival, those of each window and ``keys`` in one partition.
+def gather_windows(
+    lines: DataFrame, size: str, keys: Sequence[str] = (), time_col: str = "arrived_at", join: bool = False
+) -> DataFrame:
+    """``lines`` with the ``window_start`` of their ``time_col``, those of each window and ``keys`` in one partition.
 
     If a window has more lines than one task should take, all stay where they are.
     Much text is dealt to as many partitions as it needs for the words of each to be counted in memory.
     Spark would choose fewer, by the size of the lines, and write words to disk while it counts them.
+
+    With ``join``, windows are longer than ``size``, such as "1 hour", as far as even the fullest fits a task.  That
+    suits steps that sort words and move some for each window, with a result that doesn't depend on the windows.
     """
-    lines = lines.withColumn("window_start", F.window("arrived_at", size)["start"])
-    sizes = lines.groupBy(*keys, "window_start").agg(F.count("*").alias("lines"), F.sum(F.octet_length("text")).alias("text"))
-    busiest, text = sizes.agg(F.max("lines"), F.sum("text")).first()
+    windowed = lines.withColumn("window_start", F.window(time_col, size)["start"])
+    sizes = windowed.groupBy(*keys, "window_start").agg(F.count("*").alias("lines"), F.sum(F.octet_length("text")).alias("text"))
+    busiest, fullest, text = sizes.agg(F.max("lines"), F.max("text"), F.sum("text")).first()
     if (busiest or 0) > BUSY_WINDOW:
-        return lines
-    tasks = (text or 0) // TASK_TEXT + 1
+        return windowed
+    joined = min(SORTED_TEXT // (fullest or SORTED_TEXT), BUSY_WINDOW // (busiest or BUSY_WINDOW))
+    if join and joined > 1:
+        number, unit = size.split()
+        windowed = lines.withColumn("window_start", F.window(time_col, f"{int(number) * joined} {unit}")["start"])
+    tasks = (text or 0) // (SORTED_TEXT if join else TASK_TEXT) + 1
     if tasks <= lines.sparkSession.sparkContext.defaultParallelism:
-        return lines.repartition(*keys, "window_start")
-    return lines.repartition(tasks, *keys, "window_start")
+        return windowed.repartition(*keys, "window_start")
+    return windowed.repartition(tasks, *keys, "window_start")
 
 
 def window_additions_step(
